@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import report
+from paddock.plans import careers, report, seasons
 from paddock.sources.tables import read_table
 
 
@@ -110,3 +110,105 @@ def win_loss_leaders(spark: SparkSession, base: str) -> DataFrame:
 def age_trend_by_year(spark: SparkSession, base: str) -> DataFrame:
     res, drv, rac = _t(spark, base, "results", "drivers", "races")
     return report.age_trend_by_year(res, drv, rac)
+
+
+# Careers and teams ---------------------------------------------------------
+def podium_streaks(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.podium_streaks(res, rac)
+
+
+def rolling_form(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.rolling_form(res, rac)
+
+
+def retirement_rate(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.retirement_rate(res, rac)
+
+
+def driver_career_summary(spark: SparkSession, base: str) -> DataFrame:
+    res, rac, drv = _t(spark, base, "results", "races", "drivers")
+    return careers.driver_career_summary(res, rac, drv)
+
+
+def nationality_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    res, rac, drv = _t(spark, base, "results", "races", "drivers")
+    return careers.nationality_by_decade(res, rac, drv)
+
+
+def age_at_first_win(spark: SparkSession, base: str) -> DataFrame:
+    res, rac, drv = _t(spark, base, "results", "races", "drivers")
+    return careers.age_at_first_win(res, rac, drv)
+
+
+def youngest_winners_top_k(spark: SparkSession, base: str) -> DataFrame:
+    res, rac, drv = _t(spark, base, "results", "races", "drivers")
+    return careers.youngest_winners(careers.age_at_first_win(res, rac, drv), drv, 10)
+
+
+def grid_to_finish_gain(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.grid_to_finish_gain(res, rac)
+
+
+def driver_points_share(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.driver_points_share(res, rac)
+
+
+def season_summary(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.season_summary(res, rac)
+
+
+def teammate_head_to_head(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.teammate_head_to_head(res, rac)
+
+
+def driver_code_collisions(spark: SparkSession, base: str) -> DataFrame:
+    drv, res, rac = _t(spark, base, "drivers", "results", "races")
+    return careers.driver_code_collisions(drv, res, rac)
+
+
+def driver_age_bases(spark: SparkSession, base: str) -> DataFrame:
+    (drv,) = _t(spark, base, "drivers")
+    return careers.driver_age_bases(drv)
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return careers.approx_distinct_drivers_per_season(res, rac)
+
+
+# Championships -------------------------------------------------------------
+def season_driver_standings(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return seasons.season_driver_standings(res, rac)
+
+
+def points_rescored(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return seasons.points_rescored(res, rac)
+
+
+def championship_clinch(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return seasons.championship_clinch(res, rac)
+
+
+def standings_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    st, res, rac = _t(spark, base, "driver_standings", "results", "races")
+    return seasons.standings_reconciliation(st, seasons.season_driver_standings(res, rac))
+
+
+def constructor_season_points(spark: SparkSession, base: str) -> DataFrame:
+    res, rac, con = _t(spark, base, "results", "races", "constructors")
+    return seasons.constructor_season_points(res, rac, con)
+
+
+def race_calendar_gaps(spark: SparkSession, base: str) -> DataFrame:
+    (rac,) = _t(spark, base, "races")
+    return seasons.race_calendar_gaps(rac)
