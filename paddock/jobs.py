@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import careers, report, seasons
+from paddock.plans import careers, common, laps, report, seasons
 from paddock.sources.tables import read_table
 
 
@@ -212,3 +212,69 @@ def constructor_season_points(spark: SparkSession, base: str) -> DataFrame:
 def race_calendar_gaps(spark: SparkSession, base: str) -> DataFrame:
     (rac,) = _t(spark, base, "races")
     return seasons.race_calendar_gaps(rac)
+
+
+# Lap timing ----------------------------------------------------------------
+def _laps(spark: SparkSession, base: str) -> DataFrame:
+    return common.laps(read_table(spark, base, "lap_times"))
+
+
+def fastest_lap_per_race(spark: SparkSession, base: str) -> DataFrame:
+    return laps.fastest_lap_per_race(_laps(spark, base))
+
+
+def circuit_lap_record(spark: SparkSession, base: str) -> DataFrame:
+    return laps.circuit_lap_record(_laps(spark, base), read_table(spark, base, "races"))
+
+
+def lap_time_consistency(spark: SparkSession, base: str) -> DataFrame:
+    return laps.lap_time_consistency(_laps(spark, base), read_table(spark, base, "pit_stops"))
+
+
+def pit_stop_strategy(spark: SparkSession, base: str) -> DataFrame:
+    res, pit = _t(spark, base, "results", "pit_stops")
+    return laps.pit_stop_strategy(res, pit)
+
+
+def stint_lengths(spark: SparkSession, base: str) -> DataFrame:
+    return laps.stint_lengths(_laps(spark, base), read_table(spark, base, "pit_stops"))
+
+
+def lap_position_changes(spark: SparkSession, base: str) -> DataFrame:
+    return laps.lap_position_changes(_laps(spark, base))
+
+
+def laps_led(spark: SparkSession, base: str) -> DataFrame:
+    return laps.laps_led(_laps(spark, base))
+
+
+def gap_to_leader(spark: SparkSession, base: str) -> DataFrame:
+    return laps.gap_to_leader(_laps(spark, base))
+
+
+def laps_since_pit(spark: SparkSession, base: str) -> DataFrame:
+    return laps.laps_since_pit(_laps(spark, base), read_table(spark, base, "pit_stops"))
+
+
+def pit_time_loss(spark: SparkSession, base: str) -> DataFrame:
+    return laps.pit_time_loss(_laps(spark, base), read_table(spark, base, "pit_stops"))
+
+
+def first_lap_gains(spark: SparkSession, base: str) -> DataFrame:
+    return laps.first_lap_gains(read_table(spark, base, "results"), _laps(spark, base))
+
+
+def results_lap_check(spark: SparkSession, base: str) -> DataFrame:
+    return laps.results_lap_check(read_table(spark, base, "results"), _laps(spark, base))
+
+
+def lap_time_repair(spark: SparkSession, base: str) -> DataFrame:
+    return laps.lap_time_repair(read_table(spark, base, "lap_times"))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return laps.approx_lap_time_quantiles(_laps(spark, base), read_table(spark, base, "races"))
+
+
+def sampled_laps(spark: SparkSession, base: str) -> DataFrame:
+    return laps.sampled_laps(_laps(spark, base))
