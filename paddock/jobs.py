@@ -6,10 +6,14 @@ Tables are read as ``<base>/<table>.parquet`` with their declared schemas.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import careers, common, laps, report, seasons
-from paddock.sources.tables import read_table
+from paddock.plans import careers, common, exports, graphs, laps, qualifying, quality, report, seasons
+from paddock.session import fresh_path, path_exists
+from paddock.sources.schemas import REPORT_TABLES, TABLES
+from paddock.sources.tables import read_table, read_tables
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -278,3 +282,85 @@ def approx_lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def sampled_laps(spark: SparkSession, base: str) -> DataFrame:
     return laps.sampled_laps(_laps(spark, base))
+
+
+# Qualifying ----------------------------------------------------------------
+def qualifying_times(spark: SparkSession, base: str) -> DataFrame:
+    return qualifying.qualifying_times(read_table(spark, base, "qualifying"))
+
+
+def qualifying_pole_gap(spark: SparkSession, base: str) -> DataFrame:
+    return qualifying.qualifying_pole_gap(read_table(spark, base, "qualifying"))
+
+
+# Data quality --------------------------------------------------------------
+def pit_stop_typing(spark: SparkSession, base: str) -> DataFrame:
+    return quality.pit_stop_typing(read_table(spark, base, "pit_stops"))
+
+
+def orphan_reference_audit(spark: SparkSession, base: str) -> DataFrame:
+    return quality.orphan_reference_audit(read_tables(spark, base, *TABLES))
+
+
+def duplicate_row_audit(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_row_audit(read_tables(spark, base, *TABLES))
+
+
+def driver_name_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return quality.driver_name_duplicates(read_table(spark, base, "drivers"))
+
+
+def raw_table_ingest(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    out = out_path or fresh_path(spark, "raw_table_ingest")
+    return quality.ingest_tables(spark, read_tables(spark, base, *REPORT_TABLES), out)
+
+
+def results_latest_upsert(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Merge the published results into a keyed table of current results."""
+    path = table_path or fresh_path(spark, "results_latest_upsert")
+    existing = spark.read.schema(TABLES["results"]).parquet(path) if path_exists(spark, path) else None
+    merged = quality.merge_latest(existing, read_table(spark, base, "results"), "result_id", "published_at")
+    staging = f"{path}.next-{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    return spark.read.parquet(staging)
+
+
+def standings_merge(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Merge the standings into a table keyed by standing_id, quarantining
+    rows that name unknown drivers beside it."""
+    path = table_path or fresh_path(spark, "standings_merge")
+    existing = spark.read.schema(TABLES["driver_standings"]).parquet(f"{path}/table") if path_exists(spark, f"{path}/table") else None
+    table, quarantine = quality.merge_standings(
+        existing, read_table(spark, base, "driver_standings"), read_table(spark, base, "drivers")
+    )
+    run = uuid.uuid4().hex
+    table.write.parquet(f"{path}/next-{run}")
+    quarantine.write.parquet(f"{path}/quarantine-{run}")
+    return spark.read.parquet(f"{path}/next-{run}")
+
+
+# Exports -------------------------------------------------------------------
+def race_report_export(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    out = out_path or fresh_path(spark, "race_report_export")
+    return exports.export_report(spark, read_tables(spark, base, *REPORT_TABLES), out)
+
+
+def results_sorted_export(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    out = out_path or fresh_path(spark, "results_sorted_export")
+    res, rac = _t(spark, base, "results", "races")
+    return exports.export_sorted_results(spark, res, rac, out)
+
+
+def csv_export_round_trip(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    out = out_path or fresh_path(spark, "csv_export_round_trip")
+    return exports.csv_round_trip(spark, read_table(spark, base, "drivers"), out, TABLES["drivers"])
+
+
+# Driver graphs -------------------------------------------------------------
+def teammate_components(spark: SparkSession, base: str) -> DataFrame:
+    return graphs.teammate_components(read_table(spark, base, "results"))
+
+
+def driver_dominance_rank(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return graphs.dominance_rank(res, rac)
