@@ -41,3 +41,8 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     _, d = _fs(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
