@@ -9,6 +9,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paddock.functions import ages
+from paddock.functions.times import duration_seconds
+from paddock.operators import core as operators
 
 from paddock.plans import careers, common, exports, graphs, laps, qualifying, quality, report, seasons
 from paddock.session import fresh_path, path_exists
@@ -426,3 +431,105 @@ def live_pit_stop_mean(spark: SparkSession, base: str) -> DataFrame:
     stream = live.pit_stop_stream(spark, table_path(base, "pit_stops"))
     live.run_keyed(live.pit_stop_means(stream), f"{run}/means", f"{run}/checkpoints/means")
     return live.read_keyed(spark, f"{run}/means", ["race_id"])
+
+
+# Generic operators on the archive tables -----------------------------------
+def project(spark: SparkSession, base: str) -> DataFrame:
+    """Finishing order and driver of every results row, duplicates kept."""
+    return read_table(spark, base, "results").select("position_order", "driver_id")
+
+
+def derive_column(spark: SparkSession, base: str) -> DataFrame:
+    """Drivers with their birth year added and surname lower-cased in place."""
+    drv = read_table(spark, base, "drivers")
+    return drv.withColumns({"birth_year": F.year("dob"), "surname": F.lower("surname")})
+
+
+def prefix_columns(spark: SparkSession, base: str) -> DataFrame:
+    return operators.prefix_columns(read_table(spark, base, "drivers"), "oldest_", ["driver_id", "forename", "surname"])
+
+
+def drop_columns(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "drivers").drop("code", "dob")
+
+
+def filter_equals(spark: SparkSession, base: str) -> DataFrame:
+    """Results rows of race winners."""
+    return read_table(spark, base, "results").where(F.col("position_order") == 1)
+
+
+def join_on_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Standings with the driver's details; the key appears once, first."""
+    st, drv = _t(spark, base, "driver_standings", "drivers")
+    return st.join(drv, ["driver_id"], "inner")
+
+
+def join_on_value(spark: SparkSession, base: str) -> DataFrame:
+    """Each race's earliest entrant birth date matched to every driver born that day."""
+    res, drv = _t(spark, base, "results", "drivers")
+    earliest = report.entrants(res, drv).groupBy("race_id").agg(F.min("dob").alias("earliest_dob"))
+    matched = operators.join_on_value(earliest, drv, "earliest_dob", "dob")
+    return matched.select("race_id", "earliest_dob", "driver_id", "forename", "surname")
+
+
+def pair_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """Per race the slowest and fastest car means side by side, every tied pair kept."""
+    means = report.avg_pit_stop(read_table(spark, base, "pit_stops"))
+    return operators.pair_extremes(
+        means, ["race_id"], "avg_duration", ["driver_id"], prefixes=("slowest_", "fastest_"), ties="all"
+    )
+
+
+def group_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Mean pit stop seconds per race over every row."""
+    pit = read_table(spark, base, "pit_stops").withColumn("duration", duration_seconds(F.col("duration")))
+    return operators.group_mean(pit, ["race_id"], "duration")
+
+
+def group_min_max(spark: SparkSession, base: str) -> DataFrame:
+    return operators.group_min_max(read_table(spark, base, "driver_standings"), ["race_id"], "wins")
+
+
+def row_number_in_group(spark: SparkSession, base: str) -> DataFrame:
+    st = read_table(spark, base, "driver_standings")
+    return operators.row_number_in_group(st, ["race_id"], [F.col("wins").desc(), "driver_id"])
+
+
+def top_per_group(spark: SparkSession, base: str) -> DataFrame:
+    st = read_table(spark, base, "driver_standings")
+    return operators.top_per_group(st, ["race_id"], [F.col("wins").desc(), "driver_id"], n=1)
+
+
+def global_sort(spark: SparkSession, base: str) -> DataFrame:
+    """Current results in finishing order, then race, then result id."""
+    cur = common.current_results(read_table(spark, base, "results"))
+    return cur.select("result_id", "race_id", "driver_id", "position_order").orderBy("position_order", "race_id", "result_id")
+
+
+def age_days(spark: SparkSession, base: str) -> DataFrame:
+    drv = read_table(spark, base, "drivers")
+    return drv.select("driver_id", "dob", ages.age_days("dob", ages.REPORT_AS_OF).alias("age_days"))
+
+
+def age_years(spark: SparkSession, base: str) -> DataFrame:
+    drv = read_table(spark, base, "drivers")
+    return drv.select(
+        "driver_id", "dob",
+        ages.age_years("dob", ages.REPORT_AS_OF, 365).alias("age_365"),
+        ages.age_years("dob", ages.REPORT_AS_OF, 365.25).alias("age_365_25"),
+        ages.age_years("dob", ages.REPORT_AS_OF, "calendar").alias("age_calendar"),
+    )
+
+
+def value_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Spread of season wins among each race's standings."""
+    mm = operators.group_min_max(read_table(spark, base, "driver_standings"), ["race_id"], "wins")
+    return mm.withColumn("wins_spread", ages.value_spread(F.col("max_wins"), F.col("min_wins")))
+
+
+def csv_export(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """The age-range analysis exported as headered CSV and read back typed."""
+    res, drv, rac = _t(spark, base, "results", "drivers", "races")
+    result = report.age_range_by_race(res, drv, rac)
+    out = out_path or fresh_path(spark, "csv_export")
+    return exports.csv_round_trip(spark, result, out, result.schema)

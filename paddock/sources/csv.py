@@ -59,15 +59,19 @@ def read_csv_text(
     return df.select(*columns)
 
 
-def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
+def cast_by_name(df: DataFrame, schema: T.StructType, null_values: tuple[str, ...] = ()) -> DataFrame:
     """Select the schema's columns by name and convert text to their types.
 
-    Text that does not convert becomes null rather than failing the job.
+    Text listed in ``null_values`` becomes null in non-text columns; other
+    text that does not convert becomes null rather than failing the job.
+    Text columns are passed through unchanged.
     """
     out = []
     for field in schema.fields:
         c = F.col(field.name)
         if not isinstance(field.dataType, T.StringType):
+            if null_values:
+                c = F.when(~c.isin(*null_values), c)
             c = c.try_cast(field.dataType)
         out.append(c.alias(field.name))
     return df.select(*out)

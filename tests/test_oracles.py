@@ -7,7 +7,7 @@ from paddock.plans import reference_sql, reference_sql_names
 from tests.oracle import assert_same, duckdb_result
 
 # Queries whose row order is part of the result.
-ORDERED = {"pit_stop_by_finish", "preview_top_n"}
+ORDERED = {"pit_stop_by_finish", "preview_top_n", "global_sort", "results_sorted_export"}
 # Queries where only some columns have a defined order.
 PARTLY_ORDERED = {"pit_stop_by_finish_literal": "position_order"}
 
