@@ -19,11 +19,14 @@ _PLAIN_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _LAP_RE = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
 # Text forms that mean "no value".
 MISSING_TEXT = ("", "\\N")
+# White space trimmed from text values: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def trim_space(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_missing_text(c: Column) -> Column:
@@ -36,8 +39,8 @@ def duration_seconds(c: Column) -> Column:
     """Seconds as decimal(9,3) from 'S.fff' or 'M:SS.fff' text; null otherwise."""
     t = trim_space(c)
     seconds = F.when(t.rlike(_SECONDS_RE), t.try_cast(SECONDS_TYPE))
-    minutes = F.regexp_extract(t, _CLOCK_RE, 1).try_cast("decimal(9,0)")
-    rest = F.regexp_extract(t, _CLOCK_RE, 2).try_cast(SECONDS_TYPE)
+    minutes = F.substring_index(t, ":", 1).try_cast("decimal(9,0)")
+    rest = F.substring_index(t, ":", -1).try_cast(SECONDS_TYPE)
     clock = F.when(t.rlike(_CLOCK_RE), (minutes * 60 + rest).try_cast(SECONDS_TYPE))
     return F.coalesce(seconds, clock)
 
@@ -63,10 +66,11 @@ def plain_number(c: Column) -> Column:
 def lap_time_ms(c: Column) -> Column:
     """Milliseconds from 'M:SS.mmm' text, trimmed; null for anything else."""
     t = trim_space(c)
+    rest = F.substring_index(t, ":", -1)
     ms = (
-        F.regexp_extract(t, _LAP_RE, 1).try_cast("bigint") * 60000
-        + F.regexp_extract(t, _LAP_RE, 2).try_cast("bigint") * 1000
-        + F.regexp_extract(t, _LAP_RE, 3).try_cast("bigint")
+        F.substring_index(t, ":", 1).try_cast("bigint") * 60000
+        + F.substring_index(rest, ".", 1).try_cast("bigint") * 1000
+        + F.substring_index(rest, ".", -1).try_cast("bigint")
     )
     return F.when(t.rlike(_LAP_RE), ms.try_cast("int"))
 

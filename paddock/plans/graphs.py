@@ -60,40 +60,46 @@ def dominance_rank(
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
     check_every: int = 10,
+    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """PageRank over "finished behind" edges of championship races.
 
     Each race adds weight 1 to the edge a -> b for every b finishing ahead
     of a. A driver's out-weight is the number of cars ahead of them summed
-    over races; the score a driver receives in a race is the sum of
-    s(u) / out(u) over the cars behind them, taken as a running sum over
-    finishing order rather than by listing pairs. Drivers never behind
-    anyone spread their score evenly; that term is the same for every
-    driver, so the scores are the iteration without it scaled to sum 1,
-    and no global sum is needed inside the loop. Iterates until the L1
-    change over ``check_every`` steps is below ``tolerance``.
+    over races. In a race, a driver receives s(u) / out(u) from every car u
+    behind them: a range window over finishing order sums those shares, so
+    no pair of drivers is ever listed. Drivers never behind anyone spread
+    their score evenly; that term is the same for every driver, so the
+    scores are the iteration without it, scaled to sum 1, and the loop needs
+    no global sum.
+
+    The starts are partitioned by race once; each step joins the score
+    vector (broadcast when there are at most ``broadcast_limit`` drivers,
+    shuffled otherwise), runs the window inside those partitions and sums
+    per driver, one shuffle per step. Iterates until the L1 change over
+    ``check_every`` steps is below ``tolerance``.
     """
     champ = championship_races(races).select("race_id")
     s = current_results(results).join(champ, "race_id", "left_semi").groupBy(*CAR).agg(F.min("position_order").alias("o"))
     ahead = Window.partitionBy("race_id").orderBy("o")
-    s = s.withColumn("_ahead", F.rank().over(ahead) - 1).checkpoint()
-    out = s.groupBy("driver_id").agg(F.sum("_ahead").cast("double").alias("_out")).checkpoint()
-    n = out.count()
+    s = s.withColumn("_ahead", F.rank().over(ahead) - 1)
+    out = s.groupBy("driver_id").agg(F.sum("_ahead").cast("double").alias("_out"))
+    inv = out.select("driver_id", F.when(F.col("_out") > 0, 1.0 / F.col("_out")).otherwise(0.0).alias("_inv"))
+    s = s.join(inv, "driver_id").select("race_id", "driver_id", "o", "_inv").repartition("race_id").checkpoint()
+    drivers = out.select("driver_id").checkpoint()
+    n = drivers.count()
     if n == 0:
-        return out.select("driver_id", F.lit(None).cast("double").alias("score"))
-    scores = previous = out.select("driver_id", F.lit(1.0 / n).alias("score")).checkpoint()
-    behind = Window.partitionBy("race_id").orderBy(F.col("o").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        return drivers.select("driver_id", F.lit(None).cast("double").alias("score"))
+    small = n <= broadcast_limit
+    scores = previous = drivers.select("driver_id", F.lit(1.0 / n).alias("score")).checkpoint()
+    behind = Window.partitionBy("race_id").orderBy(F.col("o").desc()).rangeBetween(Window.unboundedPreceding, -1)
     for step in range(1, max_iterations + 1):
-        x = scores.join(out, "driver_id")
-        share = x.where(F.col("_out") > 0).select("driver_id", (F.col("score") / F.col("_out")).alias("_x"))
-        per_place = s.join(share, "driver_id", "left").groupBy("race_id", "o").agg(
-            F.coalesce(F.sum("_x"), F.lit(0.0)).alias("_px")
-        )
-        recv = per_place.withColumn("_in", F.coalesce(F.sum("_px").over(behind), F.lit(0.0)))
-        got = s.join(recv.select("race_id", "o", "_in"), ["race_id", "o"]).groupBy("driver_id").agg(F.sum("_in").alias("_in"))
-        new = out.select("driver_id").join(got, "driver_id", "left").select(
-            "driver_id",
-            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
+        vec = F.broadcast(scores) if small else scores
+        shares = s.join(vec, "driver_id").withColumn("_x", F.col("score") * F.col("_inv"))
+        received = shares.select("driver_id", F.coalesce(F.sum("_x").over(behind), F.lit(0.0)).alias("_in"))
+        got = received.groupBy("driver_id").agg(F.sum("_in").alias("_in"))
+        new = drivers.join(got, "driver_id", "left").select(
+            "driver_id", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
         )
         if step % check_every:
             scores = new
@@ -103,8 +109,6 @@ def dominance_rank(
             F.sum(F.abs(F.col("score") - F.col("_old")))
         ).first()[0]
         scores = previous = new
-        # The change over ``check_every`` steps bounds the distance to the
-        # fixed point up to the contraction factor.
         if delta is not None and delta < tolerance:
             break
     total = scores.agg(F.sum("score")).first()[0]

@@ -175,9 +175,9 @@ def results_lap_check(results: DataFrame, lap_rows: DataFrame) -> DataFrame:
 def lap_time_repair(lap_times: DataFrame) -> DataFrame:
     """One lap time in milliseconds for every feed row, with its source and
     whether the two fields agree."""
-    text = lap_time_ms(F.col("lap_time"))
-    ms = F.col("milliseconds")
-    return lap_times.select(
+    parsed = lap_times.withColumn("_text", lap_time_ms(F.col("lap_time")))
+    text, ms = F.col("_text"), F.col("milliseconds")
+    return parsed.select(
         *LAP_KEY,
         "received_at",
         F.coalesce(ms, text).alias("lap_ms"),
