@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.times import lap_time_ms
-from paddock.operators.core import latest_rows
 
 CAR = ("race_id", "driver_id")
 LAP_KEY = ("race_id", "driver_id", "lap")
@@ -14,8 +13,15 @@ LAP_KEY = ("race_id", "driver_id", "lap")
 
 def current_results(results: DataFrame) -> DataFrame:
     """The valid classification: per result_id the rows with the greatest
-    published_at, exact repeats once."""
-    return latest_rows(results, ["result_id"], "published_at")
+    published_at, exact repeats once.
+
+    Results rows equal in result_id and published_at are copies of one
+    another, so this is the latest row of each result_id. The row-number
+    filter is planned as a group limit before and after the shuffle on
+    result_id, and only the columns a caller uses are read.
+    """
+    w = Window.partitionBy("result_id").orderBy(F.col("published_at").desc())
+    return results.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def starts(current: DataFrame, races: DataFrame | None = None) -> DataFrame:
