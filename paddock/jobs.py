@@ -6,8 +6,6 @@ Tables are read as ``<base>/<table>.parquet`` with their declared schemas.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from paddock.operators import core as operators
 
 from paddock.plans import careers, common, exports, graphs, laps, qualifying, quality, report, seasons
 from paddock.session import fresh_path, path_exists
+from paddock.sources import versions
 from paddock.sources.schemas import REPORT_TABLES, TABLES
 from paddock.sources.tables import read_table, read_tables, table_path
 from paddock.streaming import live
@@ -322,27 +321,31 @@ def raw_table_ingest(spark: SparkSession, base: str, out_path: str | None = None
 
 
 def results_latest_upsert(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Merge the published results into a keyed table of current results."""
+    """Merge the published results into a keyed table of current results.
+
+    The table at ``table_path`` (a fresh one when not given) is read at its
+    latest version, merged with the results table and written as the next
+    version, which is returned.
+    """
     path = table_path or fresh_path(spark, "results_latest_upsert")
-    existing = spark.read.schema(TABLES["results"]).parquet(path) if path_exists(spark, path) else None
+    existing = versions.read_latest(spark, path, TABLES["results"])
     merged = quality.merge_latest(existing, read_table(spark, base, "results"), "result_id", "published_at")
-    staging = f"{path}.next-{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
-    return spark.read.parquet(staging)
+    return spark.read.schema(TABLES["results"]).parquet(versions.write_next(spark, merged, path))
 
 
 def standings_merge(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Merge the standings into a table keyed by standing_id, quarantining
-    rows that name unknown drivers beside it."""
+    """Merge the standings into a table keyed by standing_id; rows naming
+    unknown drivers are appended to a quarantine table beside it."""
     path = table_path or fresh_path(spark, "standings_merge")
-    existing = spark.read.schema(TABLES["driver_standings"]).parquet(f"{path}/table") if path_exists(spark, f"{path}/table") else None
+    existing = versions.read_latest(spark, f"{path}/table", TABLES["driver_standings"])
     table, quarantine = quality.merge_standings(
         existing, read_table(spark, base, "driver_standings"), read_table(spark, base, "drivers")
     )
-    run = uuid.uuid4().hex
-    table.write.parquet(f"{path}/next-{run}")
-    quarantine.write.parquet(f"{path}/quarantine-{run}")
-    return spark.read.parquet(f"{path}/next-{run}")
+    written = versions.write_next(spark, table, f"{path}/table")
+    previous = versions.read_latest(spark, f"{path}/quarantine", TABLES["driver_standings"])
+    held = quarantine if previous is None else previous.unionByName(quarantine).distinct()
+    versions.write_next(spark, held, f"{path}/quarantine")
+    return spark.read.schema(TABLES["driver_standings"]).parquet(written)
 
 
 # Exports -------------------------------------------------------------------

@@ -24,25 +24,26 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/paddock/{name}/{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Move a finished folder into place (atomic on HDFS-like stores)."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = filesystem(spark, src)
+    _, d = filesystem(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -163,3 +163,17 @@ def test_approximate_aggregates_are_within_bounds(spark):
         for p, v in ((0.5, row.p50_ms), (0.9, row.p90_ms)):
             lo, hi = np.searchsorted(vals, v, "left") + 1, np.searchsorted(vals, v, "right")
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_upsert_jobs_rerun_on_same_table(spark, scratch):
+    base = _base("odd")
+    path = os.path.join(scratch, "current")
+    first = sorted(jobs.results_latest_upsert(spark, base, path).collect())
+    second = sorted(jobs.results_latest_upsert(spark, base, path).collect())
+    assert first == second
+    assert len(first) == _pdf(base, "results").result_id.nunique()
+    assert sorted(os.listdir(path)) == ["v000001", "v000002"]
+    st_path = os.path.join(scratch, "standings")
+    a = sorted(jobs.standings_merge(spark, base, st_path).collect())
+    b = sorted(jobs.standings_merge(spark, base, st_path).collect())
+    assert a == b
