@@ -47,13 +47,13 @@ def laps(lap_times: DataFrame) -> DataFrame:
 
     Values come from the lap's earliest-received row; lap_ms is the
     milliseconds field, else the 'M:SS.mmm' text read as milliseconds. The
-    feed is repartitioned by car, so that later per-car windows reuse the
-    same partitioning without another shuffle.
+    first-row filter is planned as a group limit on each input partition
+    before the shuffle, so a message repeated any number of times is cut to
+    one row per partition before it moves.
     """
     w = Window.partitionBy(*LAP_KEY).orderBy("received_at")
     return (
-        lap_times.repartition(*CAR)
-        .withColumn("_rn", F.row_number().over(w))
+        lap_times.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .select(
             *LAP_KEY,

@@ -59,7 +59,7 @@ def dominance_rank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
-    check_every: int = 10,
+    check_every: int = 3,
     broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """PageRank over "finished behind" edges of championship races.

@@ -149,23 +149,23 @@ def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], out_path: s
     """Validate the report tables, write accepted and quarantined rows, and
     count them per table and outcome.
 
-    Accepted rows go to ``<out>/accepted/<table>`` with their typed columns,
-    quarantined rows to ``<out>/quarantine/<table>`` with their reason. A
-    rerun replaces both. The counts are read back from what was written.
+    Each table is written once to ``<out>/<table>``, partitioned by
+    ``outcome``: ``outcome=accepted`` holds the accepted rows with their
+    typed columns, the other partitions the quarantined rows by reason. A
+    rerun replaces the folder. The counts are read back from what was
+    written.
     """
     split = validate_tables(tables)
     counts = []
     for name, (accepted, quarantined) in split.items():
-        acc_path, q_path = f"{out_path}/accepted/{name}", f"{out_path}/quarantine/{name}"
-        accepted.write.mode("overwrite").parquet(acc_path)
-        quarantined.write.mode("overwrite").parquet(q_path)
-        counts.append(
-            spark.read.parquet(acc_path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), F.lit("accepted").alias("outcome"), "rows")
+        target = f"{out_path}/{name}"
+        rows = accepted.withColumn("outcome", F.lit("accepted")).unionByName(
+            quarantined.withColumnRenamed("reason", "outcome")
         )
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(target)
         counts.append(
-            spark.read.parquet(q_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), F.col("reason").alias("outcome"), "rows")
+            spark.read.parquet(target).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "outcome", "rows")
         )
     out = counts[0]
     for c in counts[1:]:
@@ -173,6 +173,11 @@ def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], out_path: s
     return out.where(F.col("rows") > 0)
 
 
+def accepted_rows(spark: SparkSession, out_path: str, name: str) -> DataFrame:
+    """The accepted rows of one ingested table."""
+    return spark.read.parquet(f"{out_path}/{name}").where(F.col("outcome") == "accepted").drop("outcome")
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
     """Upsert ``batch`` into a table keyed by ``key``, keeping the row with
     the greatest ``version`` per key.
