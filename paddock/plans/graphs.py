@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.common import CAR, current_results
 from paddock.plans.seasons import championship_races
+from paddock.session import use_checkpoint_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
@@ -25,6 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     that label, which roughly halves the distance labels still have to
     travel. Stops when a round changes nothing.
     """
+    use_checkpoint_dir(nodes.sparkSession)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
@@ -79,6 +81,7 @@ def dominance_rank(
     per driver, one shuffle per step. Iterates until the L1 change over
     ``check_every`` steps is below ``tolerance``.
     """
+    use_checkpoint_dir(results.sparkSession)
     champ = championship_races(races).select("race_id")
     s = current_results(results).join(champ, "race_id", "left_semi").groupBy(*CAR).agg(F.min("position_order").alias("o"))
     ahead = Window.partitionBy("race_id").orderBy("o")

@@ -19,6 +19,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the session's checkpoint
+    folder; returns it. The context's own folder is kept when already set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/paddock/{name}/{uuid.uuid4().hex}"
