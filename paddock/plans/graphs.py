@@ -63,6 +63,7 @@ def dominance_rank(
     max_iterations: int = 1000,
     check_every: int = 3,
     broadcast_limit: int = 2_000_000,
+    extrapolate_every: int = 4,
 ) -> DataFrame:
     """PageRank over "finished behind" edges of championship races.
 
@@ -79,7 +80,11 @@ def dominance_rank(
     vector (broadcast when there are at most ``broadcast_limit`` drivers,
     shuffled otherwise), runs the window inside those partitions and sums
     per driver, one shuffle per step. Iterates until the L1 change over
-    ``check_every`` steps is below ``tolerance``.
+    ``check_every`` steps is below ``tolerance``. Every
+    ``extrapolate_every`` checks, the last three checked vectors are
+    extrapolated (Aitken's delta-squared, per driver) to jump ahead along
+    the slowest-decaying error; iteration continues from there, so the
+    stopping test still applies to true steps.
     """
     use_checkpoint_dir(results.sparkSession)
     champ = championship_races(races).select("race_id")
@@ -96,6 +101,7 @@ def dominance_rank(
     small = n <= broadcast_limit
     scores = previous = drivers.select("driver_id", F.lit(1.0 / n).alias("score")).checkpoint()
     behind = Window.partitionBy("race_id").orderBy(F.col("o").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    history, checks = [scores], 0
     for step in range(1, max_iterations + 1):
         vec = F.broadcast(scores) if small else scores
         shares = s.join(vec, "driver_id").withColumn("_x", F.col("score") * F.col("_inv"))
@@ -111,8 +117,30 @@ def dominance_rank(
         delta = new.join(previous.withColumnRenamed("score", "_old"), "driver_id").agg(
             F.sum(F.abs(F.col("score") - F.col("_old")))
         ).first()[0]
+        history = (history + [new])[-3:]
         scores = previous = new
         if delta is not None and delta < tolerance:
             break
+        checks += 1
+        if extrapolate_every and checks % extrapolate_every == 0 and len(history) == 3:
+            scores = previous = _aitken(*history).checkpoint()
+            history = [scores]
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("driver_id", (F.col("score") / F.lit(total)).alias("score"))
+
+
+def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
+    """Per-driver Aitken extrapolation of three equally spaced iterates.
+
+    Where the second difference is tiny or the step would change sign the
+    latest iterate is kept.
+    """
+    j = (
+        x0.withColumnRenamed("score", "_a")
+        .join(x1.withColumnRenamed("score", "_b"), "driver_id")
+        .join(x2.withColumnRenamed("score", "_c"), "driver_id")
+    )
+    d1, d2 = F.col("_c") - F.col("_b"), F.col("_c") - 2 * F.col("_b") + F.col("_a")
+    jump = F.col("_c") - d1 * d1 / d2
+    safe = (F.abs(d2) > F.lit(1e-300)) & (jump > 0) & (F.abs(jump - F.col("_c")) <= 10 * F.abs(d1) / (1 - 0.85))
+    return j.select("driver_id", F.when(safe, jump).otherwise(F.col("_c")).alias("score"))
