@@ -152,9 +152,11 @@ def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], out_path: s
     Each table is written once to ``<out>/<table>``, partitioned by
     ``outcome``: ``outcome=accepted`` holds the accepted rows with their
     typed columns, the other partitions the quarantined rows by reason. A
-    rerun replaces the folder. The counts are read back from what was
-    written.
+    rerun replaces the folder (the earlier one is moved aside, not
+    deleted). The counts are read back from what was written.
     """
+    from paddock.session import commit_folder, staging_path
+
     split = validate_tables(tables)
     counts = []
     for name, (accepted, quarantined) in split.items():
@@ -162,7 +164,9 @@ def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], out_path: s
         rows = accepted.withColumn("outcome", F.lit("accepted")).unionByName(
             quarantined.withColumnRenamed("reason", "outcome")
         )
-        rows.write.mode("overwrite").partitionBy("outcome").parquet(target)
+        staging = staging_path(target)
+        rows.write.mode("errorifexists").partitionBy("outcome").parquet(staging)
+        commit_folder(spark, staging, target, replace=True)
         counts.append(
             spark.read.parquet(target).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "outcome", "rows")

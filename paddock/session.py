@@ -59,3 +59,25 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = filesystem(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def staging_path(final: str) -> str:
+    """A fresh folder beside ``final`` to write into before committing."""
+    parent, name = final.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+
+
+def commit_folder(spark: SparkSession, staging: str, final: str, replace: bool = False) -> bool:
+    """Move a completely written ``staging`` folder to ``final``.
+
+    When ``final`` exists: with ``replace`` the existing folder is moved
+    aside to ``<final>.replaced-<id>`` (nothing is deleted) and the new one
+    takes its place; otherwise the existing folder is kept and False is
+    returned, which makes a replayed write a no-op.
+    """
+    if path_exists(spark, final):
+        if not replace:
+            return False
+        rename_path(spark, final, f"{final.rstrip('/')}.replaced-{uuid.uuid4().hex}")
+    rename_path(spark, staging, final)
+    return True

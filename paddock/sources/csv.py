@@ -91,11 +91,20 @@ def _text(c: Column, kind: T.DataType) -> Column:
 def write_csv(df: DataFrame, path: str, overwrite: bool = False, order_by: list | None = None) -> None:
     """Write ``df`` as a headered CSV folder, one file per partition.
 
-    Refuses to replace an existing folder unless ``overwrite`` is set.
-    ``order_by`` sorts the rows so that reading the files in name order
-    gives them in that order.
+    The files are written to a staging folder and moved to ``path`` when
+    complete, so ``path`` never holds a partial result. An existing folder
+    is refused unless ``overwrite`` is set; then it is moved aside to
+    ``<path>.replaced-<id>`` rather than deleted. ``order_by`` sorts the
+    rows so that reading the files in name order gives them in that order.
     """
+    from paddock.session import commit_folder, path_exists, staging_path
+
+    spark = df.sparkSession
+    if not overwrite and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
     if order_by:
         df = df.orderBy(*order_by)
     out = df.select(*[_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
-    out.write.mode("overwrite" if overwrite else "errorifexists").options(**WRITE_OPTIONS).csv(path)
+    staging = staging_path(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
+    commit_folder(spark, staging, path, replace=overwrite)

@@ -12,8 +12,9 @@ Layout of a live pipeline:
 
 Every query writes with a checkpoint, so a stopped query restarted on the
 same checkpoint neither loses nor repeats output. Keyed results are written
-as one folder per micro-batch, replaced if the batch is replayed; the
-current value of a key is its row from the latest batch (``read_keyed``).
+as one folder per micro-batch, committed once (a replayed batch adds
+nothing); the current value of a key is its row from the latest batch
+(``read_keyed``).
 """
 
 from __future__ import annotations
@@ -92,8 +93,12 @@ def clean_laps_batch(spark: SparkSession, batch: DataFrame, batch_id: int, laps_
     arrival can repeat, so the lookup reads that recent slice. The batch is
     written to its own folder and replaced if replayed after a failure.
     """
-    fresh = first_copies(on_time(batch))
+    from paddock.session import path_exists
+
     target = f"{laps_path}/batch={batch_id}"
+    if path_exists(spark, target):
+        return
+    fresh = first_copies(on_time(batch))
     earlier = _existing_batches(spark, laps_path, below=batch_id)
     if earlier is not None:
         start = fresh.agg(F.min("received_at")).first()[0]
@@ -102,7 +107,23 @@ def clean_laps_batch(spark: SparkSession, batch: DataFrame, batch_id: int, laps_
         horizon = F.lit(start) - F.expr("INTERVAL 10 MINUTES")
         seen = earlier.where(F.col("recorded_at") >= horizon).select(*LAP_KEY)
         fresh = fresh.join(seen, list(LAP_KEY), "left_anti")
-    fresh.write.mode("overwrite").parquet(target)
+    _commit_batch(spark, fresh, target, f"{laps_path}_staging")
+
+
+def _commit_batch(spark: SparkSession, df: DataFrame, target: str, staging_root: str) -> None:
+    """Write one micro-batch's rows to ``target`` exactly once.
+
+    Rows go to a staging folder outside the table and are moved into place
+    when complete, so readers and downstream streams never see a partial
+    batch, and a replayed batch whose folder exists adds nothing.
+    """
+    import uuid
+
+    from paddock.session import commit_folder
+
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    commit_folder(spark, staging, target, replace=False)
 
 
 def _existing_batches(spark: SparkSession, path: str, below: int) -> DataFrame | None:
@@ -186,7 +207,11 @@ def run_keyed(df: DataFrame, out: str, checkpoint: str, available_now: bool = Tr
     """Write an updating aggregation as a keyed log: one folder per batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        from paddock.session import path_exists
+
+        target = f"{out}/batch={batch_id}"
+        if not path_exists(batch.sparkSession, target):
+            _commit_batch(batch.sparkSession, batch, target, f"{out}_staging")
 
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("update")
     q = _start(writer, _trigger(available_now, once))
