@@ -2,7 +2,7 @@
 win extremes per race, age ranges and trends.
 
 Each analysis has a default mode that answers its question and a literal
-mode (``literal=True``) that reproduces the original notebook's arithmetic:
+mode (``literal=True``) that keeps the report's legacy definitions:
 text-typed comparisons, ages measured at a fixed date and all-pairs matches.
 """
 
