@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paddock.functions.ages import REPORT_AS_OF, age_days, age_years, calendar_years
 from paddock.functions.names import filled_code
 from paddock.operators.core import preview_top_n
-from paddock.plans.common import CAR, current_results, starts
+from paddock.plans.common import current_results, starts
 
 _BY_DAY = ("race_date", "race_id")
 
