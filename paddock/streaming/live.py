@@ -91,23 +91,28 @@ def clean_laps_batch(spark: SparkSession, batch: DataFrame, batch_id: int, laps_
     in received_at order and an on-time copy arrives within ten minutes of
     the lap, only laps recorded from ten minutes before this batch's first
     arrival can repeat, so the lookup reads that recent slice. The batch is
-    written to its own folder and replaced if replayed after a failure.
+    written to a staging folder and moved to its own folder when complete; a
+    batch replayed after a failure finds its folder there and writes nothing.
     """
     from paddock.session import path_exists
 
     target = f"{laps_path}/batch={batch_id}"
     if path_exists(spark, target):
         return
-    fresh = first_copies(on_time(batch))
-    earlier = _existing_batches(spark, laps_path, below=batch_id)
-    if earlier is not None:
-        start = fresh.agg(F.min("received_at")).first()[0]
-        if start is None:
-            return
-        horizon = F.lit(start) - F.expr("INTERVAL 10 MINUTES")
-        seen = earlier.where(F.col("recorded_at") >= horizon).select(*LAP_KEY)
-        fresh = fresh.join(seen, list(LAP_KEY), "left_anti")
-    _commit_batch(spark, fresh, target, f"{laps_path}_staging")
+    rows = on_time(batch).persist()
+    try:
+        fresh = first_copies(rows)
+        earlier = _existing_batches(spark, laps_path, below=batch_id)
+        if earlier is not None:
+            start = rows.agg(F.min("received_at")).first()[0]
+            if start is None:
+                return
+            horizon = F.lit(start) - F.expr("INTERVAL 10 MINUTES")
+            seen = earlier.where(F.col("recorded_at") >= horizon).select(*LAP_KEY)
+            fresh = fresh.join(seen, list(LAP_KEY), "left_anti")
+        _commit_batch(spark, fresh, target, f"{laps_path}_staging")
+    finally:
+        rows.unpersist()
 
 
 def _commit_batch(spark: SparkSession, df: DataFrame, target: str, staging_root: str) -> None:
