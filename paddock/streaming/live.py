@@ -99,17 +99,21 @@ def clean_laps_batch(spark: SparkSession, batch: DataFrame, batch_id: int, laps_
     target = f"{laps_path}/batch={batch_id}"
     if path_exists(spark, target):
         return
-    rows = on_time(batch).persist()
+    rows = on_time(batch)
+    earlier = _existing_batches(spark, laps_path, below=batch_id)
+    if earlier is None:
+        _commit_batch(spark, first_copies(rows), target, f"{laps_path}_staging")
+        return
+    # The batch is read twice (its first arrival, then its laps), so it is
+    # kept for the length of this call.
+    rows = rows.persist()
     try:
-        fresh = first_copies(rows)
-        earlier = _existing_batches(spark, laps_path, below=batch_id)
-        if earlier is not None:
-            start = rows.agg(F.min("received_at")).first()[0]
-            if start is None:
-                return
-            horizon = F.lit(start) - F.expr("INTERVAL 10 MINUTES")
-            seen = earlier.where(F.col("recorded_at") >= horizon).select(*LAP_KEY)
-            fresh = fresh.join(seen, list(LAP_KEY), "left_anti")
+        start = rows.agg(F.min("received_at")).first()[0]
+        if start is None:
+            return
+        horizon = F.lit(start) - F.expr("INTERVAL 10 MINUTES")
+        seen = earlier.where(F.col("recorded_at") >= horizon).select(*LAP_KEY)
+        fresh = first_copies(rows).join(seen, list(LAP_KEY), "left_anti")
         _commit_batch(spark, fresh, target, f"{laps_path}_staging")
     finally:
         rows.unpersist()
