@@ -2,11 +2,16 @@
 
     python -m paddock report BASE OUT [--overwrite]
     python -m paddock query NAME BASE OUT [--format parquet|csv]
+    python -m paddock live VIEW SOURCE OUT [--available-now]
     python -m paddock list
 
 BASE holds ``<table>.parquet`` for each archive table. ``report`` writes the
 six report results as headered CSV folders under OUT and prints their row
-counts; ``query`` writes one job's result to OUT. The Spark session comes
+counts; ``query`` writes one job's result to OUT; ``live`` runs a streaming view
+(``clean`` and ``quarantine`` read a lap-timing feed folder, ``pits`` a pit
+stop folder, the others the cleaned laps table written by ``clean``) with
+its checkpoint under OUT, until stopped or, with ``--available-now``, until
+the input present at start is processed. The Spark session comes
 from the environment (spark-submit or a local default); jobs that need
 scratch space use its ``spark.checkpoint.dir``.
 """
@@ -24,6 +29,32 @@ from paddock.plans import exports
 from paddock.sources.csv import write_csv
 from paddock.sources.schemas import REPORT_TABLES
 from paddock.sources.tables import read_tables
+from paddock.streaming import live
+
+LIVE_VIEWS = ("clean", "quarantine", "order", "fastest", "windows", "sessions", "pits")
+
+
+def run_live(spark: SparkSession, view: str, source: str, out: str, available_now: bool) -> None:
+    """Start one live view; blocks until it stops."""
+    table, ckpt = f"{out}/table", f"{out}/checkpoint"
+    if view == "clean":
+        q = live.run_clean_laps(spark, live.feed_stream(spark, source), table, ckpt, available_now)
+    elif view == "quarantine":
+        q = live.run_append(live.late_messages(live.feed_stream(spark, source)), table, ckpt, available_now)
+    elif view == "pits":
+        q = live.run_keyed(live.pit_stop_means(live.pit_stop_stream(spark, source)), table, ckpt, available_now)
+    else:
+        laps = live.laps_stream(spark, source)
+        if view == "order":
+            q = live.run_keyed(live.running_order(laps), table, ckpt, available_now)
+        elif view == "fastest":
+            q = live.run_keyed(live.fastest_lap(laps), table, ckpt, available_now)
+        elif view == "windows":
+            q = live.run_append(live.lap_count_windows(laps), table, ckpt, available_now)
+        else:
+            q = live.run_append(live.stoppage_sessions(laps), table, ckpt, available_now)
+    if not available_now:
+        q.awaitTermination()
 
 
 def job_names() -> list[str]:
@@ -46,6 +77,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("base")
     q.add_argument("out")
     q.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    lv = sub.add_parser("live", help="run a streaming view")
+    lv.add_argument("view", choices=LIVE_VIEWS)
+    lv.add_argument("source")
+    lv.add_argument("out")
+    lv.add_argument("--available-now", action="store_true")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -53,6 +89,9 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = SparkSession.builder.appName(f"paddock-{args.command}").getOrCreate()
+    if args.command == "live":
+        run_live(spark, args.view, args.source, args.out, args.available_now)
+        return 0
     if args.command == "report":
         counts = exports.export_report(spark, read_tables(spark, args.base, *REPORT_TABLES), args.out, args.overwrite)
         for row in counts.collect():

@@ -21,3 +21,20 @@ def test_query_and_report(spark, scratch, capsys):
     assert [line.split("\t")[0] for line in lines][-6:] == [
         "avg_pit_stop", "pit_stop_by_finish", "with_driver_codes", "age_extremes", "win_extremes", "age_range_by_race"
     ]
+
+
+def test_live_views_from_the_command_line(spark, scratch):
+    import shutil
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    shutil.copy(os.path.join(base, "lap_times.parquet"), feed)
+    clean = os.path.join(scratch, "clean")
+    assert main(["live", "clean", feed, clean, "--available-now"]) == 0
+    order = os.path.join(scratch, "order")
+    assert main(["live", "order", os.path.join(clean, "table"), order, "--available-now"]) == 0
+    from paddock.streaming import live
+
+    cars = live.read_laps(spark, os.path.join(clean, "table")).select("race_id", "driver_id").distinct().count()
+    assert live.read_keyed(spark, os.path.join(order, "table"), ["race_id", "driver_id"]).count() == cars
