@@ -1,6 +1,7 @@
 """Parsers agree with a plain-Python reading of the same formats on
 generated text: digits, colons, dots, white space and junk characters."""
 
+import datetime as dt
 import re
 from decimal import Decimal
 
@@ -55,3 +56,26 @@ def test_parsers_match_python(spark, values):
         assert r.d == py_duration(v), v
         assert r.s == py_status(v), v
         assert r.l == py_lap_ms(v), v
+
+
+def py_calendar_years(dob, day):
+    years = day.year - dob.year
+    if (day.month, day.day) < (dob.month, dob.day):
+        years -= 1
+    return years
+
+
+edge_dates = st.one_of(
+    st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2100, 12, 31)),
+    st.sampled_from([dt.date(2000, 2, 29), dt.date(1996, 2, 29), dt.date(2001, 2, 28), dt.date(2001, 3, 1), dt.date(1999, 12, 31)]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(edge_dates, edge_dates), min_size=1, max_size=40))
+def test_calendar_years_match_python(spark, pairs):
+    from paddock.functions.ages import calendar_years
+
+    df = spark.createDataFrame(pairs, "dob date, d date")
+    got = [r.a for r in df.select(calendar_years(F.col("dob"), F.col("d")).alias("a")).collect()]
+    assert got == [py_calendar_years(a, b) for a, b in pairs]
