@@ -151,3 +151,9 @@ def verdicts(found: DataFrame, one_in: int = 20) -> DataFrame:
     }
     kept = [c for c in found.columns if c not in (*new, *MARKS)]
     return found.select(*kept, *[c.alias(n) for n, c in new.items()])
+
+
+def keep_clean(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
+    """``docs`` without those of which one word in ``one_in`` or more stems from ``benchmark``."""
+    clean = (F.col("_n_hit") == 0) | (F.col("_n_hit") * one_in < F.col("_words"))
+    return find(docs, benchmark, window).where(clean).select(*docs.columns)

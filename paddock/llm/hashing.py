@@ -66,7 +66,7 @@ class Words:
         edges = bounds[(bounds > 0) & (bounds < len(data))]
         opens[edges] = inside[edges]
         closes[edges - 1] = inside[edges - 1]
-        self.data = data
+        self.data, self.bounds = data, bounds
         self.starts = np.flatnonzero(opens)
         self.ends = np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.starts, bounds)

@@ -6,10 +6,10 @@ its table. Tables are ``<base_path>/<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import contamination, lines, mixing, pages, search, urls
+from paddock.llm import contamination, duplicates, language, lines, mixing, pages, quality, search, tokens, urls
 
 URL_RULES = """
 SELECT * FROM VALUES
@@ -61,3 +61,33 @@ def source_mix(spark: SparkSession, base_path: str) -> DataFrame:
 def page_text(spark: SparkSession, base_path: str) -> DataFrame:
     """The main text of every page."""
     return pages.extract(_table(spark, base_path, "pages"))
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document belongs to the fold that models never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, base_path: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs, labels = _table(spark, base_path, "documents").select("doc_id", "text"), _table(spark, base_path, "labels")
+    scored = quality.score(docs, quality.learn(docs, labels.where(~_held_out(3))))
+    return scored.select("doc_id", _held_out(3).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_likelihood(spark: SparkSession, base_path: str) -> DataFrame:
+    """How likely every document is to a language model of four fifths of the corpus."""
+    docs = _table(spark, base_path, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
+    model = language.train(docs.where(~F.col("held_out")))
+    scored = language.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_counts(spark: SparkSession, base_path: str) -> DataFrame:
+    """How many tokens every document has."""
+    return tokens.count_tokens(_table(spark, base_path, "documents"), tokens.load_vocabulary())
+
+
+def near_duplicates(spark: SparkSession, base_path: str) -> DataFrame:
+    """The class of every document: its copies and near copies share one."""
+    return duplicates.classes(_table(spark, base_path, "documents"))

@@ -131,3 +131,17 @@ def apportion(df: DataFrame, group: list[str], key: str, claim: str, seats: str,
         .groupBy(*group, key)
         .agg(*[F.first(c).alias(c) for c in kept], (F.first("_start") + F.sum("_won")).alias(out))
     )
+
+
+def mixed(docs: DataFrame, **settings) -> DataFrame:
+    """The documents that the mix takes, each with how many of its words to use.
+
+    Adds ``words`` and ``words_taken`` to the columns of ``docs``; a training run reads a
+    document's words from the first on, and again from the first once they are used up.
+    Settings are those of :func:`mix`. Rows with the same ``doc_id`` take as much as the one of
+    them that takes most. Rows without a ``doc_id`` aren't taken.
+    """
+    shares = mix(docs, **settings).where(F.col("taken") > 0).groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
+    taken = docs.join(shares.withColumnRenamed("doc_id", "_id").hint("shuffle_hash"), docs["doc_id"] == F.col("_id"))
+    kept = [docs[c] for c in docs.columns if c not in ("words", "words_taken")]
+    return taken.select(*kept, F.col("_size").alias("words"), F.col("_taken").alias("words_taken"))
