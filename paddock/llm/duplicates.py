@@ -28,7 +28,7 @@ from paddock.session import use_checkpoint_dir
 SHINGLE_WORDS = 5
 SAMPLES = 32
 BAND_SAMPLES = 5
-SHUFFLES = 4  # of the samples; each gives SAMPLES // BAND_SAMPLES bands
+SHUFFLES = 8  # of the samples; each gives SAMPLES // BAND_SAMPLES bands
 _BUCKET_BITS = 16
 _COMMON = 1 / 16  # share of documents from which on a shingle loses weight
 
@@ -146,7 +146,8 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         _signatures(rare), "doc_id long, high long, low long, keys array<long>"
     ).checkpoint()
     worded = signed.where(F.col("high").isNotNull())
-    copies = worded.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"))
+    # Tables that are written before a join let Spark split the rows of a key with many copies.
+    copies = worded.groupBy("high", "low").agg(F.min("doc_id").alias("first_id")).checkpoint()
     copies = worded.select("doc_id", "high", "low").join(copies, ["high", "low"]).select("doc_id", "first_id").checkpoint()
 
     alone = copies.where(F.col("doc_id") == F.col("first_id")).select("doc_id").distinct()
@@ -195,7 +196,7 @@ def _candidates(keyed: DataFrame) -> DataFrame:
     Most central is the text that meets the most others over all its buckets: one from
     which many copies were made, not a copy with changes of its own.
     """
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).checkpoint()
     members = keyed.join(shared, "key").checkpoint()
     met = members.groupBy("doc_id").agg(F.sum("n").alias("_met"))
     centres = (
@@ -204,6 +205,7 @@ def _candidates(keyed: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.max(F.struct("_met", (-F.col("doc_id")).alias("_id"))).alias("_centre"))
         .select("key", (-F.col("_centre._id")).alias("other_id"))
+        .checkpoint()
     )
     return members.select("key", "doc_id").join(centres, "key").where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id").distinct()
 
