@@ -32,7 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
         sent = und.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
+        # Written first, so that Spark can split the many rows that join on one label.
+        best = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
         hop = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.id"), "left")
         new = hop.select(F.col("a.id").alias("id"), F.least(F.col("a.label"), F.col("b.label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
