@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from paddock.session import use_checkpoint_dir
 
 SEGMENTS = (4, 16)
-STRETCH = 2048
+STRETCH = 1024  # vectors tested at once, after the first few, which only set a mark to beat
+FIRST = 64
+PAIRS = 1 << 15
 
 
 def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -78,6 +80,15 @@ def _outline(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(means + spreads, axis=1)
 
 
+def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Inner products of the rows ``i`` of ``a`` with the rows ``j`` of ``b``, a bounded number at a time."""
+    out = np.empty(len(i))
+    for at in range(0, len(i), PAIRS):
+        part = slice(at, at + PAIRS)
+        np.einsum("ij,ij->i", a[i[part]], b[j[part]], out=out[part])
+    return out
+
+
 class _Best:
     """The best ``k`` so far of a block of queries with vectors of one length."""
 
@@ -88,15 +99,12 @@ class _Best:
         self.worst = np.full(len(ids), -np.inf)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        if np.isinf(self.worst).all():
-            query, other = np.divmod(np.arange(len(self.ids) * len(ids)), len(ids))
-        else:
-            query, other = np.nonzero(self.outlines[0] @ _outline(vectors, SEGMENTS[0]).T >= self.worst[:, None] - 0.5)
-            for outline, segments in zip(self.outlines[1:], SEGMENTS[1:]):
-                limit = np.einsum("ij,ij->i", outline[query], _outline(vectors, segments)[other])
-                near = limit >= self.worst[query] - 0.5
-                query, other = query[near], other[near]
-        scores = np.einsum("ij,ij->i", self.vectors[query], vectors[other]).astype(np.int64)
+        # Scores are whole, so half a point covers all rounding of the limits.
+        query, other = np.nonzero(self.outlines[0] @ _outline(vectors, SEGMENTS[0]).T >= self.worst[:, None] - 0.5)
+        for outline, segments in zip(self.outlines[1:], SEGMENTS[1:]):
+            near = _products(outline, query, _outline(vectors, segments), other) >= self.worst[query] - 0.5
+            query, other = query[near], other[near]
+        scores = _products(self.vectors, query, vectors, other).astype(np.int64)
         use = (scores >= self.worst[query]) & (self.ids[query] != ids[other])
         found = np.concatenate([self.found, [query[use], scores[use], ids[other][use]]], axis=1)
         found = found[:, np.lexsort((found[2], -found[1], found[0]))]
@@ -120,8 +128,8 @@ def _best_of(block, k: int):
                 rows = np.flatnonzero(lengths == width)
                 ids = batch.column("vec_id").to_numpy()[rows]
                 own = vectors.take(pa.array(rows)).flatten().to_numpy().reshape(-1, width).astype(np.float64)
-                for at in range(0, len(ids), STRETCH):
-                    best[width].add(ids[at : at + STRETCH], own[at : at + STRETCH])
+                for part in np.split(np.arange(len(ids)), range(FIRST, len(ids), STRETCH)):
+                    best[width].add(ids[part], own[part])
         for b in best.values():
             query, score, other = b.found
             yield pa.RecordBatch.from_arrays([pa.array(b.ids[query]), pa.array(other), pa.array(score)], names=["query_id", "vec_id", "score"])
