@@ -162,11 +162,12 @@ class Model:
     texts: int
 
 
-def train(docs: DataFrame, classes: int = 64, singles: int = 1023, common: int = 1 << 17) -> Model:
+def train(docs: DataFrame, classes: int = 64, singles: int = 511, common: int = 1 << 17) -> Model:
     """Train on the ``text`` of all ``docs``.
 
     Tokens are stretches without ASCII white space, ASCII capitals made small, and an end for
-    each text. ``singles`` words have a type of their own; ``common`` words travel to the tasks.
+    each text. ``singles`` words have a type of their own; up to ``common`` words travel to the
+    tasks.
     """
     spark = docs.sparkSession
     use_checkpoint_dir(spark)
@@ -174,7 +175,7 @@ def train(docs: DataFrame, classes: int = 64, singles: int = 1023, common: int =
     by_ending = np.zeros((2, ENDINGS + 1), dtype=np.int64)
     for ending, n, words in counts.groupBy("ending").agg(F.sum("n"), F.count("n")).collect():
         by_ending[:, ending] = n, words
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(common).toPandas()
+    top = _commonest(counts.where(F.col("word") != END), common).toPandas().sort_values(["n", "word"], ascending=[False, True])
     types = np.full(len(top), -1)
     types[:singles] = 1 + np.arange(min(singles, len(top)))
     single = top[:singles]
@@ -210,6 +211,18 @@ def train(docs: DataFrame, classes: int = 64, singles: int = 1023, common: int =
     )
 
 
+def _commonest(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the least frequency, in steps of a tenth, that at most ``most`` words reach."""
+    step = F.floor(F.log(F.col("n")) * 10)
+    reached, least = 0, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        reached += row["count"]
+        if reached > most:
+            least = row["step"] + 1
+            break
+    return counts.where(step >= least)
+
+
 def _type_bigrams(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
