@@ -32,10 +32,8 @@ LAP_KEY = ("race_id", "driver_id", "lap")
 LATE_AFTER_US = 10 * 60 * 1_000_000
 WATERMARK_DELAY = "10 minutes"
 WINDOW = "10 minutes"
-# Sessions split where consecutive laps are more than five minutes apart;
-# Spark's session gap is exclusive, so the gap is five minutes plus one
-# microsecond, the timestamp resolution.
-SESSION_GAP = "5 minutes 1 microsecond"
+# Laps exactly five minutes apart share a session; one microsecond more splits it.
+SESSION_GAP = "5 minutes"
 LAP_COLUMNS = ("race_id", "driver_id", "lap", "position", "lap_ms", "recorded_at", "received_at")
 
 
@@ -108,10 +106,11 @@ def clean_laps_batch(spark: SparkSession, batch: DataFrame, batch_id: int, laps_
     # kept for the length of this call.
     rows = rows.persist()
     try:
-        start = rows.agg(F.min("received_at")).first()[0]
+        # As text: a Python datetime would be read back in this process's time zone.
+        start = rows.agg(F.min("received_at").cast("string")).first()[0]
         if start is None:
             return
-        horizon = F.lit(start) - F.expr("INTERVAL 10 MINUTES")
+        horizon = F.lit(start).cast("timestamp_ntz") - F.expr("INTERVAL 10 MINUTES")
         seen = earlier.where(F.col("recorded_at") >= horizon).select(*LAP_KEY)
         fresh = first_copies(rows).join(seen, list(LAP_KEY), "left_anti")
         _commit_batch(spark, fresh, target, f"{laps_path}_staging")
