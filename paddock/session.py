@@ -49,9 +49,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a finished folder into place (atomic on HDFS-like stores)."""
+    """Move a finished folder into place (atomic on HDFS-like stores).
+
+    An existing ``dst`` is refused: a plain rename would put ``src`` inside it.
+    """
     fs, s = filesystem(spark, src)
     _, d = filesystem(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(f"{dst} exists; {src} stays where it is")
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
