@@ -63,7 +63,6 @@ def dominance_rank(
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
     check_every: int = 3,
-    broadcast_limit: int = 2_000_000,
     extrapolate_every: int = 4,
 ) -> DataFrame:
     """PageRank over "finished behind" edges of championship races.
@@ -78,10 +77,10 @@ def dominance_rank(
     no global sum.
 
     The starts are partitioned by race once; each step joins the score
-    vector (broadcast when there are at most ``broadcast_limit`` drivers,
-    shuffled otherwise), runs the window inside those partitions and sums
-    per driver, one shuffle per step. Iterates until the L1 change over
-    ``check_every`` steps is below ``tolerance``. Every
+    vector (Spark broadcasts it while it is small), runs the window inside
+    those partitions and sums per driver. Iterates until the L1 change over
+    ``check_every`` steps is below ``tolerance``, and raises if
+    ``max_iterations`` steps don't get there. Every
     ``extrapolate_every`` checks, the last three checked vectors are
     extrapolated (Aitken's delta-squared, per driver) to jump ahead along
     the slowest-decaying error; iteration continues from there, so the
@@ -99,13 +98,11 @@ def dominance_rank(
     n = drivers.count()
     if n == 0:
         return drivers.select("driver_id", F.lit(None).cast("double").alias("score"))
-    small = n <= broadcast_limit
     scores = previous = drivers.select("driver_id", F.lit(1.0 / n).alias("score")).checkpoint()
     behind = Window.partitionBy("race_id").orderBy(F.col("o").desc()).rangeBetween(Window.unboundedPreceding, -1)
     history, checks = [scores], 0
     for step in range(1, max_iterations + 1):
-        vec = F.broadcast(scores) if small else scores
-        shares = s.join(vec, "driver_id").withColumn("_x", F.col("score") * F.col("_inv"))
+        shares = s.join(scores, "driver_id").withColumn("_x", F.col("score") * F.col("_inv"))
         received = shares.select("driver_id", F.coalesce(F.sum("_x").over(behind), F.lit(0.0)).alias("_in"))
         got = received.groupBy("driver_id").agg(F.sum("_in").alias("_in"))
         new = drivers.join(got, "driver_id", "left").select(
@@ -126,6 +123,8 @@ def dominance_rank(
         if extrapolate_every and checks % extrapolate_every == 0 and len(history) == 3:
             scores = previous = _aitken(*history).checkpoint()
             history = [scores]
+    else:
+        raise RuntimeError(f"scores did not settle in {max_iterations} steps")
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("driver_id", (F.col("score") / F.lit(total)).alias("score"))
 
