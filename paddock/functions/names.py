@@ -31,9 +31,8 @@ def _fold(text: str | None) -> str | None:
     if text is None:
         return None
     folded = " ".join(text.split()).lower()
-    folded = "".join(_UNSPLIT_LETTERS.get(ch, ch) for ch in folded)
     decomposed = unicodedata.normalize("NFD", folded)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return "".join(_UNSPLIT_LETTERS.get(ch, ch) for ch in decomposed if not unicodedata.combining(ch))
 
 
 @F.pandas_udf(T.StringType())

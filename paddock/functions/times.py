@@ -7,7 +7,7 @@ inside whole-stage code generation and never fails a job on bad text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_TYPE = "decimal(9,3)"
+SECONDS_TYPE = "decimal(18,3)"
 
 # 'S.fff' or 'M:SS.fff', with zero to three decimals.
 _SECONDS_RE = r"^([0-9]+)(\.[0-9]{1,3})?$"
@@ -36,10 +36,10 @@ def is_missing_text(c: Column) -> Column:
 
 
 def duration_seconds(c: Column) -> Column:
-    """Seconds as decimal(9,3) from 'S.fff' or 'M:SS.fff' text; null otherwise."""
+    """Seconds as an exact decimal from 'S.fff' or 'M:SS.fff' text; null otherwise."""
     t = trim_space(c)
     seconds = F.when(t.rlike(_SECONDS_RE), t.try_cast(SECONDS_TYPE))
-    minutes = F.substring_index(t, ":", 1).try_cast("decimal(9,0)")
+    minutes = F.substring_index(t, ":", 1).try_cast("decimal(15,0)")
     rest = F.substring_index(t, ":", -1).try_cast(SECONDS_TYPE)
     clock = F.when(t.rlike(_CLOCK_RE), (minutes * 60 + rest).try_cast(SECONDS_TYPE))
     return F.coalesce(seconds, clock)

@@ -61,6 +61,12 @@ def age_extremes(spark: SparkSession, base: str) -> DataFrame:
     return report.age_extremes(res, drv, rac)
 
 
+def age_extremes_all_ties(spark: SparkSession, base: str) -> DataFrame:
+    """Every pair of an oldest and a youngest entrant of each race."""
+    res, drv, rac = _t(spark, base, "results", "drivers", "races")
+    return report.age_extremes(res, drv, rac, ties="all")
+
+
 def age_extremes_literal(spark: SparkSession, base: str) -> DataFrame:
     res, drv, rac = _t(spark, base, "results", "drivers", "races")
     return report.age_extremes(res, drv, rac, literal=True)
@@ -88,7 +94,7 @@ def age_range_by_race_literal(spark: SparkSession, base: str) -> DataFrame:
 
 def pit_stop_rank(spark: SparkSession, base: str) -> DataFrame:
     res, pit = _t(spark, base, "results", "pit_stops")
-    return report.pit_stop_rank(report.pit_stop_by_finish(res, pit))
+    return report.pit_stop_rank(report.pit_stop_by_finish(res, pit, ordered=False))
 
 
 def pit_stop_extremes(spark: SparkSession, base: str) -> DataFrame:

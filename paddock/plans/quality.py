@@ -32,7 +32,7 @@ def pit_stop_typing(pit_stops: DataFrame) -> DataFrame:
     """Every pit stop row with its duration as exact seconds and a status."""
     return pit_stops.select(
         "race_id", "driver_id", "stop", "lap", "duration",
-        duration_seconds(F.col("duration")).alias("duration_s"),
+        duration_seconds(F.col("duration")).try_cast("decimal(9,3)").alias("duration_s"),
         duration_status(F.col("duration")).alias("status"),
     )
 
@@ -42,9 +42,10 @@ def orphan_reference_audit(tables: dict[str, DataFrame]) -> DataFrame:
     referring rows (repeats included)."""
     parts = []
     for child, col, parent, key in REFERENCES:
-        ids = tables[child].select(F.col(col).alias("missing_id")).where(F.col("missing_id").isNotNull())
+        # Counted first: an id with very many rows is one row in the join.
+        ids = tables[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("missing_id")).agg(F.count(F.lit(1)).alias("rows"))
         keys = tables[parent].select(F.col(key).alias("missing_id"))
-        missing = ids.join(keys, "missing_id", "left_anti").groupBy("missing_id").agg(F.count(F.lit(1)).alias("rows"))
+        missing = ids.join(keys, "missing_id", "left_anti")
         parts.append(missing.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "missing_id", "rows"))
     out = parts[0]
     for p in parts[1:]:
@@ -87,17 +88,24 @@ def driver_name_duplicates(drivers: DataFrame) -> DataFrame:
     return pairs.select("driver_id_a", "driver_id_b", *keys)
 
 
+COPIES_PER_BLOCK = 10_000
+
+
 def _split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one copy of each distinct row, the extra copies).
 
     The copies are counted with a partial aggregation and regenerated from
-    the count, so a row repeated a huge number of times never lands whole in
-    one task as it would under a window over all columns.
+    the count in blocks, which are dealt out before they are expanded, so the
+    copies of one row are spread over many tasks.
     """
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     unique = counted.drop("_n")
-    extra = counted.where(F.col("_n") > 1).select(
-        *df.columns, F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy")
+    blocks = counted.where(F.col("_n") > 1).select(
+        *df.columns, "_n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") - 1, F.lit(COPIES_PER_BLOCK).cast("long"))).alias("_from")
+    )
+    size = F.least(F.lit(COPIES_PER_BLOCK).cast("long"), F.col("_n") - F.col("_from"))
+    extra = blocks.repartition(*df.columns, "_from").select(
+        *df.columns, F.explode(F.array_repeat(F.lit(1), size.cast("int"))).alias("_copy")
     ).drop("_copy")
     return unique, extra
 

@@ -20,7 +20,6 @@ from paddock.operators.core import extreme_struct, pair_extremes, preview_top_n
 from paddock.plans.common import CAR, current_results
 
 
-# A1 ------------------------------------------------------------------------
 def avg_pit_stop(pit_stops: DataFrame, literal: bool = False) -> DataFrame:
     """Mean pit stop duration in seconds per (driver_id, race_id).
 
@@ -35,12 +34,13 @@ def avg_pit_stop(pit_stops: DataFrame, literal: bool = False) -> DataFrame:
     return rows.groupBy("driver_id", "race_id").agg(exact_mean(F.col("_s")).alias("avg_duration"))
 
 
-# A2 ------------------------------------------------------------------------
-def pit_stop_by_finish(results: DataFrame, pit_stops: DataFrame, literal: bool = False) -> DataFrame:
+def pit_stop_by_finish(
+    results: DataFrame, pit_stops: DataFrame, literal: bool = False, ordered: bool = True
+) -> DataFrame:
     """Each finisher's mean pit stop next to their finishing position.
 
     Default: current results joined to the means on race and driver, ordered
-    by race_id, position_order, driver_id. Literal: every stored results row
+    by race_id, position_order, driver_id unless ``ordered`` is off. Literal: every stored results row
     is paired with every race mean of the same driver (race_id taken from the
     means) and ordered by position as text.
     """
@@ -53,16 +53,15 @@ def pit_stop_by_finish(results: DataFrame, pit_stops: DataFrame, literal: bool =
             .orderBy(F.col("position_order").cast("string"))
         )
     means = avg_pit_stop(pit_stops)
-    return (
+    rows = (
         current_results(results)
         .select("result_id", "race_id", "driver_id", "position_order")
         .join(means, ["race_id", "driver_id"])
         .select("result_id", "driver_id", "position_order", "race_id", "avg_duration")
-        .orderBy("race_id", "position_order", "driver_id", "result_id")
     )
+    return rows.orderBy("race_id", "position_order", "driver_id", "result_id") if ordered else rows
 
 
-# A3 ------------------------------------------------------------------------
 def with_driver_codes(by_finish: DataFrame, drivers: DataFrame) -> DataFrame:
     """Attach each driver's code, as stored, to pit-stop-by-finish rows.
 
@@ -105,7 +104,6 @@ def slowest_pit_stops_preview(means: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.col("rank").cast("int"), "driver_id", "race_id", "avg_duration")
 
 
-# A4 ------------------------------------------------------------------------
 def entrants(results: DataFrame, drivers: DataFrame) -> DataFrame:
     """Distinct (race_id, driver_id) of current results whose driver has a known dob."""
     cars = current_results(results).select(*CAR).distinct()
@@ -123,11 +121,13 @@ def age_extremes(
     races: DataFrame,
     literal: bool = False,
     as_of: dt.date = REPORT_AS_OF,
+    ties: str = "lowest",
 ) -> DataFrame:
     """Oldest and youngest driver of each race, with names.
 
     Default: entrants only, completed calendar years on race day, one row per
-    race, ties to the lowest driver_id. Literal: ages in days at ``as_of``
+    race, ties to the lowest driver_id; with ``ties="all"``, a row for each pair
+    of a driver with the earliest and one with the latest birth date. Literal: ages in days at ``as_of``
     over every stored result; each extreme is matched to every driver of that
     age, entrant or not, every oldest match paired with every youngest match,
     and ages reported as days / 365 truncated.
@@ -138,6 +138,8 @@ def age_extremes(
     ]
     if literal:
         return _age_extremes_literal(results, drivers, as_of).select(*out_cols)
+    if ties == "all":
+        return _tied_age_extremes(entrants(results, drivers), races).select(*out_cols)
     ext = entrants(results, drivers).groupBy("race_id").agg(
         extreme_struct_dob(highest=False).alias("_old"),
         extreme_struct_dob(highest=True).alias("_young"),
@@ -152,6 +154,22 @@ def age_extremes(
     )
 
 
+def _tied_age_extremes(entered: DataFrame, races: DataFrame) -> DataFrame:
+    ends = entered.groupBy("race_id").agg(F.min("dob").alias("_first"), F.max("dob").alias("_last"))
+    ends = ends.join(races.select("race_id", "race_date"), "race_id")
+
+    def tied(end: str, role: str) -> DataFrame:
+        return entered.withColumnRenamed("race_id", "_race").join(
+            ends, (F.col("_race") == F.col("race_id")) & (F.col("dob") == F.col(end))
+        ).select(
+            "race_id",
+            calendar_years(F.col("dob"), F.col("race_date")).alias(f"{role}_age"),
+            *[F.col(c).alias(f"{role}_{c}") for c in _AGE_COLS],
+        )
+
+    return tied("_first", "oldest").join(tied("_last", "youngest"), "race_id")
+
+
 def extreme_struct_dob(highest: bool):
     """min over (dob or reversed dob, driver_id, names): earliest or latest birth."""
     key = -F.unix_date("dob") if highest else F.unix_date("dob")
@@ -181,7 +199,6 @@ def _age_extremes_literal(results: DataFrame, drivers: DataFrame, as_of: dt.date
     return oldest.join(youngest, "race_id")
 
 
-# A5 ------------------------------------------------------------------------
 def win_extremes(standings: DataFrame, drivers: DataFrame, literal: bool = False) -> DataFrame:
     """Per race the driver with the most and with the fewest season wins.
 
@@ -215,7 +232,6 @@ def win_extremes(standings: DataFrame, drivers: DataFrame, literal: bool = False
     )
 
 
-# A6 ------------------------------------------------------------------------
 def age_range_by_race(
     results: DataFrame,
     drivers: DataFrame,
