@@ -296,8 +296,8 @@ def _scores(shared, others: list[str]):
                     [
                         pa.array(n + 1),
                         pa.array(np.bincount(text[common], minlength=texts)),
-                        pa.array(np.bincount(text[common], weights=logs[places[common]], minlength=texts)),
-                        pa.array(np.bincount(np.repeat(np.arange(texts), n + 1), weights=steps, minlength=texts)),
+                        pa.array(np.bincount(text[common], weights=logs[places[common]], minlength=texts).astype(float)),
+                        pa.array(np.bincount(np.repeat(np.arange(texts), n + 1), weights=steps, minlength=texts).astype(float)),
                         pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(word, pa.int64())),
                         pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(times, pa.int64())),
                     ]
