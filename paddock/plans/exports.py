@@ -3,6 +3,7 @@ current results in one total order, and CSV round trips of any table."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 
 from paddock.plans import report
 from paddock.plans.common import current_results
-from paddock.session import path_exists, rename_path
+from paddock.session import filesystem, path_exists, rename_path
 from paddock.sources.csv import read_csv_text, read_csv_typed, write_csv
 
 REPORT_OUTPUTS = (
@@ -38,6 +39,26 @@ def build_report(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _input_version(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
+    """A hash of the files that ``tables`` are read from, and of the plans over them."""
+    seen = []
+    for name in sorted(tables):
+        files = sorted(tables[name].inputFiles())
+        seen.append(f"{name} {'' if files else tables[name].semanticHash()}")
+        for file in files:
+            fs, path = filesystem(spark, file)
+            status = fs.getFileStatus(path)
+            seen.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:16]
+
+
+def _last_input(spark: SparkSession, base: str) -> str | None:
+    """The input version of the latest run that wrote to ``base``."""
+    fs, folder = filesystem(spark, f"{base.rstrip('/')}.inputs")
+    runs = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max(runs)[1].partition("-")[0] if runs else None
+
+
 def export_report(
     spark: SparkSession, tables: dict[str, DataFrame], base: str, overwrite: bool = False
 ) -> DataFrame:
@@ -45,15 +66,22 @@ def export_report(
 
     Each result is written to a staging folder and moved into place once
     complete, so a folder under its final name always holds one whole copy.
-    A run stopped part-way and started again keeps the folders that are
-    already complete and writes the rest. An existing folder that is not a
-    complete export is refused unless ``overwrite`` is set.
+    A run stopped part-way and started again on the same input keeps the
+    folders that are already complete and writes the rest; ``<base>.inputs``
+    records which input each run had. An export of other input, or a folder
+    that is not a complete export, is refused unless ``overwrite`` is set.
 
     Returns one row per result with its name and its row count as read back
     from the written files.
     """
     results = build_report(tables)
     counts = []
+    started = any(path_exists(spark, f"{base.rstrip('/')}/{name}") for name in REPORT_OUTPUTS)
+    version = _input_version(spark, tables)
+    if started and not overwrite and _last_input(spark, base) != version:
+        raise FileExistsError(f"{base} holds an export of other input; pass overwrite=True")
+    fs, mark = filesystem(spark, f"{base.rstrip('/')}.inputs/{version}-{uuid.uuid4().hex}")
+    fs.mkdirs(mark)
     for name in REPORT_OUTPUTS:
         final = f"{base.rstrip('/')}/{name}"
         if overwrite:

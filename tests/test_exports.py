@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paddock.plans import exports
+from paddock.session import rename_path
 from paddock.sources.csv import read_csv_text, read_csv_typed, write_csv
 from paddock.sources.schemas import DRIVERS, REPORT_TABLES
 from paddock.sources.tables import read_tables
@@ -50,6 +51,9 @@ def test_report_export_and_restart(spark, scratch):
     again = {r.output: r.rows for r in exports.export_report(spark, tables, out).collect()}
     assert again == counts
     assert sorted(os.listdir(out)) == sorted(exports.REPORT_OUTPUTS)
+    # Other input is never answered with the rows of an earlier export.
+    with pytest.raises(FileExistsError):
+        exports.export_report(spark, read_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), *REPORT_TABLES), out)
     # A folder that is not a complete export is refused.
     os.remove(os.path.join(out, "age_extremes", "_SUCCESS"))
     with pytest.raises(FileExistsError):
@@ -70,3 +74,26 @@ def test_sorted_export_file_order(spark, scratch):
     key = list(zip(rows.race_date.isna(), rows.race_date.fillna(dt.date.max), rows.race_id, rows.position_order, rows.result_id))
     assert key == sorted(key)
     assert len(rows) == rows.result_id.nunique()
+
+
+def test_files_with_other_column_orders_match_by_name(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    for name, text in {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n", "3.csv": "a\n1\n"}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    rows = sorted((r.a, r.b or "") for r in read_csv_text(spark, folder, ["a", "b"]).collect())
+    assert rows == [("1", ""), ("1", "2"), ("1", "2")]
+
+
+def test_a_folder_is_never_moved_into_another(spark, scratch):
+    for name in ("new", "old"):
+        os.makedirs(os.path.join(scratch, name))
+    with pytest.raises(FileExistsError):
+        rename_path(spark, os.path.join(scratch, "new"), os.path.join(scratch, "old"))
+    assert os.listdir(os.path.join(scratch, "old")) == []
+
+
+def test_one_column_of_nulls_is_refused(spark, scratch):
+    with pytest.raises(ValueError):
+        write_csv(spark.createDataFrame([("a",), (None,)], "x string"), os.path.join(scratch, "one"))
