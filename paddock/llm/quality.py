@@ -56,8 +56,7 @@ class Neighbours:
     k: int
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        vectors = (counts * self.rarity) @ self.axes
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        return _unit((counts * self.rarity) @ self.axes)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """The share of label 1 in the votes; one half without any neighbour."""
@@ -75,18 +74,27 @@ def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int = 64, k: int = 1
     """Fit the latent space to the term counts of labelled texts and keep their vectors."""
     rarity = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32) + 1
     weighted = counts * rarity
-    weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
-    axes = _right_vectors(weighted)[:, :dimensions].astype(np.float32)
-    model = Neighbours(rarity, axes, np.zeros((0, axes.shape[1]), np.float32), labels.astype(np.float32), k)
-    model.vectors = model.project(counts)
-    return model
+    weighted /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weighted, weighted)), 1e-9)[:, None]
+    axes = _right_vectors(weighted, dimensions)
+    return Neighbours(rarity, axes, _unit(weighted @ axes), labels.astype(np.float32), k)
 
 
-def _right_vectors(matrix: np.ndarray) -> np.ndarray:
-    """Right singular vectors, largest singular value first, by way of the rows' products."""
-    squares, left = np.linalg.eigh(matrix @ matrix.T)
-    use = np.flatnonzero(squares > 1e-6)[::-1]
-    return matrix.T @ (left[:, use] / np.sqrt(squares[use]))
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def _right_vectors(matrix: np.ndarray, most: int, rounds: int = 12) -> np.ndarray:
+    """The first right singular vectors, largest singular value first.
+
+    Found by power iteration of a block of vectors, which needs little memory beside the matrix.
+    """
+    block = np.random.default_rng(3).standard_normal((matrix.shape[1], min(most + 32, len(matrix))), dtype=np.float32)
+    for _ in range(rounds):
+        block = np.linalg.qr(matrix.T @ (matrix @ block))[0]
+    images = (matrix @ block).astype(np.float64)
+    squares, turn = np.linalg.eigh(images.T @ images)
+    use = np.flatnonzero(squares > 1e-6)[::-1][:most]
+    return block @ turn[:, use].astype(np.float32)
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> Neighbours:
@@ -104,9 +112,11 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> Neighbou
     ]
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
     rows = sample.select("doc_id", "_label", "text").mapInArrow(_counts, "doc_id long, label int, counts binary").collect()
-    rows = sorted(rows)
+    rows.sort()
     counts = np.array([np.frombuffer(r.counts, dtype=np.float16) for r in rows]).reshape(-1, TERMS)
-    return fit(counts.astype(np.float32), np.array([r.label for r in rows]))
+    labels = np.array([r.label for r in rows])
+    del rows
+    return fit(counts, labels)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
