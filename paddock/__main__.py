@@ -1,13 +1,14 @@
 """Command line: run the race report or any job against an archive.
 
-    python -m paddock report BASE OUT [--overwrite]
+    python -m paddock report BASE OUT [--csv] [--overwrite]
     python -m paddock query NAME BASE OUT [--format parquet|csv]
     python -m paddock live VIEW SOURCE OUT [--available-now]
     python -m paddock list
 
 BASE holds ``<table>.parquet`` for each archive table. ``report`` writes the
 six report results as headered CSV folders under OUT and prints their row
-counts; ``query`` writes one job's result to OUT; ``live`` runs a streaming view
+counts; with ``--csv``, BASE holds the public archive's CSV files instead
+(``drivers.csv`` and so on, with their original headers). ``query`` writes one job's result to OUT; ``live`` runs a streaming view
 (``clean`` and ``quarantine`` read a lap-timing feed folder, ``pits`` a pit
 stop folder, the others the cleaned laps table written by ``clean``) with
 its checkpoint under OUT, until stopped or, with ``--available-now``, until
@@ -26,6 +27,7 @@ from pyspark.sql import SparkSession
 
 from paddock import jobs
 from paddock.plans import exports
+from paddock.sources.archive import read_archive
 from paddock.sources.csv import write_csv
 from paddock.sources.schemas import REPORT_TABLES
 from paddock.sources.tables import read_tables
@@ -71,6 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     rep = sub.add_parser("report", help="write the six report results as CSV folders")
     rep.add_argument("base")
     rep.add_argument("out")
+    rep.add_argument("--csv", action="store_true", help="read the public archive's CSV files")
     rep.add_argument("--overwrite", action="store_true")
     q = sub.add_parser("query", help="write one job's result")
     q.add_argument("name", choices=job_names())
@@ -93,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         run_live(spark, args.view, args.source, args.out, args.available_now)
         return 0
     if args.command == "report":
-        counts = exports.export_report(spark, read_tables(spark, args.base, *REPORT_TABLES), args.out, args.overwrite)
+        read = read_archive if args.csv else read_tables
+        counts = exports.export_report(spark, read(spark, args.base, *REPORT_TABLES), args.out, args.overwrite)
         for row in counts.collect():
             print(f"{row.output}\t{row.rows}")
         return 0

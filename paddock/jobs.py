@@ -382,6 +382,8 @@ def driver_dominance_rank(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Live timing (Structured Streaming) ------------------------------------------
+# With ``run_path`` a job keeps its tables and checkpoints in that folder. Called again with
+# the same folder, after a stop or once more files have arrived, it goes on where it ended.
 def _clean_feed(spark: SparkSession, base: str, run: str) -> str:
     """Run the lap-cleaning stream over the feed; returns the laps table path."""
     laps_path = f"{run}/laps"
@@ -390,43 +392,43 @@ def _clean_feed(spark: SparkSession, base: str, run: str) -> str:
     return laps_path
 
 
-def live_lap_dedup(spark: SparkSession, base: str) -> DataFrame:
-    run = fresh_path(spark, "live_lap_dedup")
+def live_lap_dedup(spark: SparkSession, base: str, run_path: str | None = None) -> DataFrame:
+    run = run_path or fresh_path(spark, "live_lap_dedup")
     laps_path = _clean_feed(spark, base, run)
     return live.read_laps(spark, laps_path).drop("received_at")
 
 
-def late_lap_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    run = fresh_path(spark, "late_lap_quarantine")
+def late_lap_quarantine(spark: SparkSession, base: str, run_path: str | None = None) -> DataFrame:
+    run = run_path or fresh_path(spark, "late_lap_quarantine")
     feed = live.feed_stream(spark, table_path(base, "lap_times"))
     live.run_append(live.late_messages(feed), f"{run}/quarantine", f"{run}/checkpoints/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
 
 
-def live_race_order(spark: SparkSession, base: str) -> DataFrame:
-    run = fresh_path(spark, "live_race_order")
+def live_race_order(spark: SparkSession, base: str, run_path: str | None = None) -> DataFrame:
+    run = run_path or fresh_path(spark, "live_race_order")
     laps_path = _clean_feed(spark, base, run)
     live.run_keyed(live.running_order(live.laps_stream(spark, laps_path)), f"{run}/order", f"{run}/checkpoints/order")
     return live.read_keyed(spark, f"{run}/order", ["race_id", "driver_id"])
 
 
-def live_fastest_lap(spark: SparkSession, base: str) -> DataFrame:
-    run = fresh_path(spark, "live_fastest_lap")
+def live_fastest_lap(spark: SparkSession, base: str, run_path: str | None = None) -> DataFrame:
+    run = run_path or fresh_path(spark, "live_fastest_lap")
     laps_path = _clean_feed(spark, base, run)
     live.run_keyed(live.fastest_lap(live.laps_stream(spark, laps_path)), f"{run}/fastest", f"{run}/checkpoints/fastest")
     return live.read_keyed(spark, f"{run}/fastest", ["race_id"])
 
 
-def lap_count_windows(spark: SparkSession, base: str) -> DataFrame:
-    run = fresh_path(spark, "lap_count_windows")
+def lap_count_windows(spark: SparkSession, base: str, run_path: str | None = None) -> DataFrame:
+    run = run_path or fresh_path(spark, "lap_count_windows")
     laps_path = _clean_feed(spark, base, run)
     live.run_append(live.lap_count_windows(live.laps_stream(spark, laps_path)), f"{run}/windows", f"{run}/checkpoints/windows")
     emitted = spark.read.schema(live.lap_count_windows(live.read_laps(spark, laps_path), False).schema).parquet(f"{run}/windows")
     return live.closed_and_open(spark, emitted, live.read_laps(spark, laps_path), live.lap_count_windows, ["race_id", "window_start"])
 
 
-def car_stoppage_sessions(spark: SparkSession, base: str) -> DataFrame:
-    run = fresh_path(spark, "car_stoppage_sessions")
+def car_stoppage_sessions(spark: SparkSession, base: str, run_path: str | None = None) -> DataFrame:
+    run = run_path or fresh_path(spark, "car_stoppage_sessions")
     laps_path = _clean_feed(spark, base, run)
     live.run_append(live.stoppage_sessions(live.laps_stream(spark, laps_path)), f"{run}/sessions", f"{run}/checkpoints/sessions")
     emitted = spark.read.schema(live.stoppage_sessions(live.read_laps(spark, laps_path), False).schema).parquet(f"{run}/sessions")
@@ -435,8 +437,8 @@ def car_stoppage_sessions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def live_pit_stop_mean(spark: SparkSession, base: str) -> DataFrame:
-    run = fresh_path(spark, "live_pit_stop_mean")
+def live_pit_stop_mean(spark: SparkSession, base: str, run_path: str | None = None) -> DataFrame:
+    run = run_path or fresh_path(spark, "live_pit_stop_mean")
     stream = live.pit_stop_stream(spark, table_path(base, "pit_stops"))
     live.run_keyed(live.pit_stop_means(stream), f"{run}/means", f"{run}/checkpoints/means")
     return live.read_keyed(spark, f"{run}/means", ["race_id"])
