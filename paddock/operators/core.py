@@ -139,17 +139,3 @@ def preview_top_n(df: DataFrame, order_by: Sequence, n: int = 20, rank_name: str
 def join_on_value(agg: DataFrame, rows: DataFrame, agg_col: str, row_col: str) -> DataFrame:
     """Match each aggregated value to every row holding that value; ties all kept."""
     return agg.alias("a").join(rows.alias("r"), F.col(f"a.{agg_col}") == F.col(f"r.{row_col}"))
-
-
-def latest_rows(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Rows carrying the greatest ``version`` per key, exact repeats once.
-
-    The rank filter and the distinct share one shuffle on ``keys``.
-    """
-    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-    return df.withColumn("_v", F.rank().over(w)).where(F.col("_v") == 1).drop("_v").distinct()
-
-
-def first_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
-    """One row per key: the first in ``order_by`` order."""
-    return top_per_group(df, keys, order_by, 1, ties=False)

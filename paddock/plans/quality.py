@@ -185,11 +185,6 @@ def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], out_path: s
     return out.where(F.col("rows") > 0)
 
 
-def accepted_rows(spark: SparkSession, out_path: str, name: str) -> DataFrame:
-    """The accepted rows of one ingested table."""
-    return spark.read.parquet(f"{out_path}/{name}").where(F.col("outcome") == "accepted").drop("outcome")
-
-
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
     """Upsert ``batch`` into a table keyed by ``key``, keeping the row with
     the greatest ``version`` per key.

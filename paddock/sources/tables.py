@@ -24,11 +24,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base, name) for name in names}
-
-
-def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of one table as a stream."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
