@@ -2,19 +2,21 @@
 
 Words belong to classes. A word's probability is that of its class after the class of the
 word before, times that of the word inside its class. Classes come from exchange
-clustering: each type moves to the class where it raises the likelihood of the type
-bigrams most, until few moves are left. The types are the commonest words, one by one, and
-all others grouped by their last letters, so the bigram table keeps its size while every
-word of the corpus has a class. Words keep their own counts, however rare.
+clustering, in two steps. The first places the very commonest words, one by one, and all
+others in groups by their last letters. From there on every word that occurs often enough to
+know its neighbours moves by itself: in each sweep Spark sums how often it stands next to
+each class, and it goes to the class that predicts these neighbours best. Only rarer words
+stay with their group. Words keep their own counts, however rare.
 
 Spark holds the counts of all words as a table. Tasks that score texts hold those of the
-commonest, which cover most of a text, and pass the rest on to a join with the table.
+words with a class of their own and of the commonest others, which cover most of a text, and
+pass the rest on to a join with the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -75,18 +77,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class Types:
     """The commonest words, sorted by hash, with their counts and types.
 
-    Types are 0 for the end of a text, then one for each of the very commonest words (the
-    others here have -1), then one for each ending.
+    There are ``number`` types, 0 for the end of a text. Words with type -1, and those that
+    are not here, have the type of their ending.
     """
 
     words: np.ndarray
     counts: np.ndarray
     types: np.ndarray
-    singles: int
-
-    @property
-    def number(self) -> int:
-        return 1 + self.singles + ENDINGS
+    by_ending: np.ndarray
+    number: int
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Where each word stands in the table, -1 for words it lacks."""
@@ -98,10 +97,14 @@ class Types:
     def sequence(self, words: Words, places: np.ndarray) -> np.ndarray:
         """The types of all tokens in order, with an end before the first text and after each."""
         single = np.where(places >= 0, self.types[places], -1) if len(self.words) else places
-        types = np.where(single >= 0, single, endings(words) + 1 + self.singles)
+        types = np.where(single >= 0, single, self.by_ending[endings(words)])
         return np.append(END, np.insert(types, words.first[1:], END))
 
 
+def _gain(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     """Put types into classes so that class bigrams predict the type bigrams well.
 
@@ -117,9 +120,6 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     member = np.eye(classes)[own]
     table = member.T @ bigrams @ member
 
-    def gain(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     for _ in range(sweeps):
         moves = 0
         for t in order:
@@ -132,11 +132,11 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
             table[old] -= after
             table[:, old] -= before
             table[old, old] -= twice
-            rows, columns, corner = gain(table), table.T, np.diag(table)
-            change = (gain(table + after) - rows).sum(axis=1) + (gain(columns + before) - rows.T).sum(axis=1)
-            change += gain(corner + after + before + twice) - gain(corner + after) - gain(corner + before) + gain(corner)
+            rows, columns, corner = _gain(table), table.T, np.diag(table)
+            change = (_gain(table + after) - rows).sum(axis=1) + (_gain(columns + before) - rows.T).sum(axis=1)
+            change += _gain(corner + after + before + twice) - _gain(corner + after) - _gain(corner + before) + _gain(corner)
             left, right = table.sum(axis=1) + before, table.sum(axis=0) + after
-            change -= gain(left + after.sum() + twice) - gain(left) + gain(right + before.sum() + twice) - gain(right)
+            change -= _gain(left + after.sum() + twice) - _gain(left) + _gain(right + before.sum() + twice) - _gain(right)
             new = 1 + int(np.argmax(change[1:]))
             table[new] += after
             table[:, new] += before
@@ -153,8 +153,7 @@ class Model:
     """A trained model; ``counts`` is the table of all words, the rest goes to the tasks."""
 
     counts: DataFrame
-    types: Types
-    classes: np.ndarray
+    types: Types  # the classes of words
     transitions: np.ndarray  # log10 probability of a class after a class
     sizes: np.ndarray  # log10 of the smoothed number of tokens in each class
     tokens: int
@@ -162,12 +161,13 @@ class Model:
     texts: int
 
 
-def train(docs: DataFrame, classes: int = 64, singles: int = 511, common: int = 1 << 17) -> Model:
+def train(docs: DataFrame, classes: int = 64, singles: int = 511, common: int = 1 << 17, least: int = 20, sweeps: int = 3) -> Model:
     """Train on the ``text`` of all ``docs``.
 
     Tokens are stretches without ASCII white space, ASCII capitals made small, and an end for
-    each text. ``singles`` words have a type of their own; up to ``common`` words travel to the
-    tasks.
+    each text. The first ``singles`` words are placed one by one, then all that occur ``least``
+    times or more move by themselves, in up to ``sweeps`` sweeps. These words and the ``common``
+    commonest travel to the tasks.
     """
     spark = docs.sparkSession
     use_checkpoint_dir(spark)
@@ -175,34 +175,35 @@ def train(docs: DataFrame, classes: int = 64, singles: int = 511, common: int =
     by_ending = np.zeros((2, ENDINGS + 1), dtype=np.int64)
     for ending, n, words in counts.groupBy("ending").agg(F.sum("n"), F.count("n")).collect():
         by_ending[:, ending] = n, words
-    top = _commonest(counts.where(F.col("word") != END), common).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = _commonest(counts.where(F.col("word") != END), common, least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     types = np.full(len(top), -1)
     types[:singles] = 1 + np.arange(min(singles, len(top)))
-    single = top[:singles]
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    known = Types(hashes[order], top["n"].to_numpy(np.int64)[order], types[order], singles)
+    n, ending = top["n"].to_numpy(np.int64)[order], top["ending"].to_numpy(np.int64)[order]
+    known = Types(hashes[order], n, types[order], 1 + singles + np.arange(ENDINGS), 1 + singles + ENDINGS)
 
     shared = spark.sparkContext.broadcast(known)
     bigrams = np.zeros((known.number, known.number), dtype=np.int64)
     cells = docs.select("text").mapInArrow(_type_bigrams(shared), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     bigrams.flat[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.int64)
     own = exchange(bigrams, classes)
-    member = np.eye(classes)[own]
-    table = member.T @ bigrams @ member + 0.5
-
-    # Tokens and different words of each type, then of each class.
-    totals = np.zeros((2, known.number))
-    totals[:, END] = by_ending[:, ENDINGS]
-    totals[:, 1 + singles :] = by_ending[:, :ENDINGS]
-    totals[:, 1 : 1 + len(single)] = single["n"], np.ones(len(single))
-    np.subtract.at(totals[0], 1 + singles + single["ending"].to_numpy(np.int64), single["n"].to_numpy())
-    np.subtract.at(totals[1], 1 + singles + single["ending"].to_numpy(np.int64), 1)
-    tokens, words = totals @ member
+    first = np.where(known.types >= 0, own[known.types], np.where(n >= least, own[known.by_ending[ending]], -1))
+    known, table = refine(docs, Types(known.words, n, first, own[known.by_ending], classes), sweeps)
+    table = table + 0.5
+
+    # Tokens and different words of each class: of its own words, and of what its endings have besides.
+    moved = known.types >= 0
+    sizes, others = np.zeros((2, classes)), by_ending[:, :ENDINGS].copy()
+    sizes[:, END] = by_ending[:, ENDINGS]
+    for size, other, of_word in zip(sizes, others, (n, np.ones_like(n))):
+        np.subtract.at(other, ending[moved], of_word[moved])
+        np.add.at(size, known.types[moved], of_word[moved])
+        np.add.at(size, known.by_ending, other)
+    tokens, words = sizes
     return Model(
         counts,
         known,
-        own,
         np.log10(table / table.sum(axis=1, keepdims=True)),
         np.log10(tokens + 0.5 * (words + 1)),
         int(by_ending[0].sum()),
@@ -211,8 +212,106 @@ def train(docs: DataFrame, classes: int = 64, singles: int = 511, common: int =
     )
 
 
-def _commonest(counts: DataFrame, most: int) -> DataFrame:
-    """The words above the least frequency, in steps of a tenth, that at most ``most`` words reach."""
+def refine(docs: DataFrame, known: Types, sweeps: int) -> tuple[Types, np.ndarray]:
+    """Move words between classes, each by its own neighbours in ``docs``.
+
+    ``known`` has the classes to start from; words with type -1 stay with their ending. All
+    words of a sweep move at once, so a sweep that makes the texts less likely is taken back.
+    Returns the classes and how often each follows each.
+    """
+    spark, best = docs.sparkSession, None
+    for sweep in range(sweeps + 1):
+        shared = spark.sparkContext.broadcast(known)
+        found = docs.select("text").mapInArrow(_neighbours(shared, sweep < sweeps), "place long, cells array<long>").checkpoint()
+        cell = F.explode("cells").alias("cell")
+        pairs = found.where(F.col("place") < 0).select(cell).groupBy((F.col("cell") % known.number**2).alias("pair"))
+        sums = pairs.agg(F.sum(F.floor(F.col("cell") / known.number**2)).alias("n")).toPandas()
+        table = np.zeros((known.number, known.number))
+        table.flat[sums["pair"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float64)
+        likelihood = _gain(table).sum() - _gain(table.sum(axis=0)).sum() - _gain(table.sum(axis=1)).sum()
+        if best and likelihood <= best[0]:
+            break
+        best = likelihood, known, table
+        if sweep == sweeps:
+            break
+        moves = found.where(F.col("place") >= 0).repartition("place").mapInArrow(_moves(shared, table), "place long, class long").toPandas()
+        if moves.empty:
+            break
+        types = known.types.copy()
+        types[moves["place"].to_numpy(np.int64)] = moves["class"].to_numpy(np.int64)
+        known = replace(known, types=types)
+    return best[1:]
+
+
+def _neighbours(shared, each_word: bool):
+    """Counts of the classes before and after each word with a class of its own, by its place,
+    and of all pairs of classes, at place -1. A cell and its count make one number."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        classes, pairs, keys, held = known.number, np.zeros(known.number**2, dtype=np.int64), [], 0
+
+        def rows(places: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+            starts = np.flatnonzero(np.diff(places, prepend=-2))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(places)), pa.int32()), pa.array(cells))
+            return pa.RecordBatch.from_arrays([pa.array(places[starts]), lists], names=["place", "cells"])
+
+        def flush() -> pa.RecordBatch:
+            key, n = np.unique(np.concatenate(keys), return_counts=True)
+            return rows(key // (2 * classes), key % (2 * classes) + 2 * classes * n)
+
+        for batch in batches:
+            for _, _, words in words_of(batch.column("text"), NOT_SPACE):
+                places = known.places(words.hashes())
+                own = known.sequence(words, places)
+                pairs += np.bincount(own[:-1] * classes + own[1:], minlength=len(pairs))
+                if not each_word or not len(known.words):
+                    continue
+                at = np.arange(1, len(places) + 1) + np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+                moving = (places >= 0) & (known.types[places] >= 0)
+                at, places = at[moving], places[moving] * (2 * classes)
+                keys += [places + own[at - 1], places + classes + own[at + 1]]
+                held += len(at)
+                if held > _FLUSH_WORDS:
+                    yield flush()
+                    keys, held = [], 0
+        if held:
+            yield flush()
+        cells = np.flatnonzero(pairs)
+        yield rows(np.full(len(cells), -1), cells + len(pairs) * pairs[cells])
+
+    return count
+
+
+def _moves(shared, table: np.ndarray):
+    """The words that another class suits better, with that class."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, places, cells = shared.value, [], []
+        width = 2 * known.number
+        for batch in batches:
+            lists = batch.column("cells")
+            places.append(np.repeat(batch.column("place").to_numpy(), lists.value_lengths().to_numpy()))
+            cells.append(lists.flatten().to_numpy())
+        if not places:
+            return
+        cell = np.concatenate(cells)
+        place, row = np.unique(np.concatenate(places), return_inverse=True)
+        beside = np.bincount(row * width + cell % width, weights=cell // width, minlength=len(place) * width).reshape(-1, width)
+        before, after = beside[:, : known.number], beside[:, known.number :]
+        follows = np.log((table + 0.5) / (table + 0.5).sum(axis=1, keepdims=True))
+        fit = before @ follows + after @ follows.T - np.outer(after.sum(axis=1), np.log(table.sum(axis=0) + 1))
+        fit[:, END] = -np.inf
+        new, old = fit.argmax(axis=1), known.types[place]
+        moved = new != old
+        yield pa.RecordBatch.from_arrays([pa.array(place[moved]), pa.array(new[moved])], names=["place", "class"])
+
+    return move
+
+
+def _commonest(counts: DataFrame, most: int, always: int) -> DataFrame:
+    """The words that occur ``always`` times or more, and those above the least frequency, in
+    steps of a tenth, that at most ``most`` words reach."""
     step = F.floor(F.log(F.col("n")) * 10)
     reached, least = 0, 0
     for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
@@ -220,7 +319,7 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
         if reached > most:
             least = row["step"] + 1
             break
-    return counts.where(step >= least)
+    return counts.where((step >= least) | (F.col("n") >= always))
 
 
 def _type_bigrams(shared):
@@ -246,7 +345,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     unseen word of its class.
     """
     use_checkpoint_dir(docs.sparkSession)
-    light = (model.types, model.classes, model.transitions, model.sizes)
+    light = (model.types, model.transitions, model.sizes)
     shared = docs.sparkSession.sparkContext.broadcast(light)
     added = "_row long, n_tokens long, _known long, _own double, _classes double, _rare array<long>, _times array<long>"
     others = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
@@ -277,14 +376,14 @@ def _scores(shared, others: list[str]):
     names = [*others, "_row", "n_tokens", "_known", "_own", "_classes", "_rare", "_times"]
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, classes, transitions, sizes = shared.value
+        known, transitions, sizes = shared.value
         logs = np.log10(known.counts + 0.5)
         for batch in batches:
             parts = []
             for row, stop, words in words_of(batch.column("text"), NOT_SPACE):
                 hashes, texts = words.hashes(), stop - row
                 places = known.places(hashes)
-                own = classes[known.sequence(words, places)]
+                own = known.sequence(words, places)
                 steps = transitions[own[:-1], own[1:]] - sizes[own[1:]]
                 n = np.diff(words.first)
                 text = np.repeat(np.arange(texts), n)

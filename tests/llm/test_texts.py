@@ -153,6 +153,17 @@ def test_exchange_finds_words_that_follow_alike():
     assert len(set(own[1:11])) == len(set(own[11:])) == 1 and own[1] != own[11] and own[0] == 0
 
 
+def test_words_with_one_ending_get_classes_by_their_neighbours(spark):
+    chance = np.random.default_rng(8)
+    name = lambda kind, i: f"{kind}{i}same"  # two kinds of words take turns; all end alike
+    texts = [(" ".join(name("ab"[at % 2], chance.integers(40)) for at in range(60)),) for _ in range(200)]
+    model = language.train(spark.createDataFrame(texts, "text string"), classes=4, singles=4)
+    tokens = words_of(pa.array([name(kind, i) for kind in "ab" for i in range(40)]), language.NOT_SPACE)
+    hashes = np.concatenate([found.hashes() for _, _, found in tokens])
+    own = model.types.types[model.types.places(hashes)]
+    assert own.min() > 0 and not set(own[:40]) & set(own[40:])
+
+
 def test_token_counts_equal_a_unigram_tokenizer(docs, rows):
     pieces = [("▁", -2.0), ("a", -2.0), ("b", -2.0), ("ab", -4.0), ("▁a", -4.0), ("abc", -5.0), ("c", -3.0), ("de", -2.5), ("é", -3.0), ("▁▁", -3.0)]
     by_bytes = [(f"<0x{i:02X}>", 0.0) for i in range(256)]
