@@ -5,8 +5,10 @@ out elements that never hold the article (navigation, adverts, scripts and so on
 role or class name). What is left may still mix article and page furniture. Furniture has
 little text for its tags, so each block gets its ratio of text to tags, a Gaussian window
 smooths the ratios along the page, and a threshold splits off the dense regions. The
-article is the innermost container that holds nearly all of the dense text; all its blocks
-are returned, so short paragraphs and headings inside it stay.
+article is the innermost ``article`` or ``main`` that holds nearly all of the dense text; all
+its blocks are returned, so short paragraphs and headings inside it stay. On pages without
+such an element it is the innermost container with every dense block, and the headings and
+short texts next to it belong to it, up to the first block of links.
 """
 
 from __future__ import annotations
@@ -44,7 +46,8 @@ FURNITURE_NAMES = frozenset(
     "toolbar widget widgets".split()
 )
 #: Elements that can be the article, if the page has no ``article`` or ``main`` around it.
-CONTAINERS = frozenset("body div html section table td".split())
+CONTAINERS = frozenset("div section table td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element of the first kind ends where one of the second begins.
 _ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -53,7 +56,7 @@ _CUT_TAG = re.compile(r"<(?:[A-Za-z/!?][^<>]*)?\Z")
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, tags, path of open elements)`` for each block."""
+    """Collects ``(text, tags, path of open elements)`` for each block, and which are mostly links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -61,15 +64,18 @@ class _Blocks(HTMLParser):
         self.hidden = 0  # depth from which on nothing is read; 0 for none
         self.names = [""]  # by number, in the order in which elements open
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.links: list[bool] = []
         self.text: list[str] = []
+        self.linked = 0  # characters of the text that are inside links
         self.tags = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((text, self.tags + 1, tuple(n for _, n in self.open)))
+            self.links.append(2 * self.linked > len(text))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and tag in _ENDED_BY.get(self.open[-1][0], ()):
@@ -104,11 +110,13 @@ class _Blocks(HTMLParser):
             self.end_block()
         del self.open[at:]
         if self.hidden > len(self.open):
-            self.hidden, self.text = 0, []
+            self.hidden, self.text, self.linked = 0, [], 0
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.text.append(data)
+            if any(name == "a" for name, _ in self.open):
+                self.linked += len(data.strip())
 
     def is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "main", "article"):
@@ -130,9 +138,8 @@ def main_text(html: str | None, spread: float = 2.0, threshold: float = 0.5, sha
     ``spread`` is the standard deviation, in blocks, of the Gaussian that smooths the ratios
     of text to tags. Blocks above ``threshold`` times the mean of the smoothed ratios are
     dense. The article is the innermost ``article`` or ``main`` with ``share`` of the dense
-    text, or else the innermost other container with as much. White space inside a block
-    becomes one space; character references are decoded. A tag cut off by the end of the
-    page is dropped.
+    text, or else what :func:`_unmarked` finds. White space inside a block becomes one space;
+    character references are decoded. A tag cut off by the end of the page is dropped.
     """
     parser = _Blocks()
     parser.feed(_CUT_TAG.sub("", html or ""))
@@ -154,10 +161,40 @@ def main_text(html: str | None, spread: float = 2.0, threshold: float = 0.5, sha
             for element in path:
                 weights[element] = weights.get(element, 0) + len(text)
     # Elements are numbered as they open: of nested ones the innermost has the highest number.
-    holders = {e: parser.names[e] for e, weight in weights.items() if weight >= share * dense}
-    marked = [e for e, name in holders.items() if name in ("article", "main")]
-    article = max(marked or (e for e, name in holders.items() if name in CONTAINERS), default=None)
-    return "\n".join(text for text, _, path in blocks if article is None or article in path)
+    marked = [e for e, weight in weights.items() if weight >= share * dense and parser.names[e] in ("article", "main")]
+    if marked:
+        return "\n".join(text for text, _, path in blocks if max(marked) in path)
+    # Smoothing also lifts menu entries beside the article, so a block must be dense by itself too.
+    level = threshold * smooth.mean()
+    first, last = _unmarked(parser, np.flatnonzero((smooth >= level) & (ratios >= level)))
+    return "\n".join(text for text, _, _ in blocks[first : last + 1])
+
+
+def _unmarked(parser: _Blocks, dense: np.ndarray) -> tuple[int, int]:
+    """The first and last block of an article that no element marks.
+
+    It is the innermost container with all ``dense`` blocks. The whole page is no such
+    container: there the article goes from the first dense block to the last. Either way it
+    goes on, in both directions, over headings and texts that aren't mostly links.
+    """
+    paths = [path for _, _, path in parser.blocks]
+    if not len(dense):
+        return 0, len(paths) - 1
+    first, last = int(dense[0]), int(dense[-1])
+    around = set(paths[first]).intersection(*(paths[i] for i in dense))
+    holder = max((e for e in around if parser.names[e] in CONTAINERS), default=None)
+    if holder is not None:
+        inside = [i for i, path in enumerate(paths) if holder in path]
+        first, last = inside[0], inside[-1]
+
+    def belongs(i: int) -> bool:
+        return not parser.links[i] or any(parser.names[e] in HEADINGS for e in paths[i])
+
+    while first > 0 and belongs(first - 1):
+        first -= 1
+    while last < len(paths) - 1 and belongs(last + 1):
+        last += 1
+    return first, last
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -21,6 +21,17 @@ def test_main_text():
     assert pages.main_text("<article><h1>A</h1><p>b &quot;c&quot</article") == 'A\nb "c"'
 
 
+def test_whole_article_without_an_article_element():
+    long = [f"Paragraph {i} goes on for a good while, as those of an article do, and then it ends." for i in range(12)]
+    inside = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
+    menu = "<ul>" + "".join(f'<li><a href="/{i}">Topic {i}</a></li>' for i in range(12)) + "</ul>"
+    page = f"<body>{menu}<h1>Title</h1><p>Lead</p><div>{inside(long)}</div>{menu}</body>"
+    assert pages.main_text(page) == "\n".join(["Title", "Lead", *long])
+    page = f"<body>{menu}<h1><a href='/'>Title</a></h1><div>{inside(long[:11])}</div>{menu}<div>{inside(long[11:])}</div></body>"
+    text = pages.main_text(page).split("\n")
+    assert text[0] == "Title" and [t for t in text if t in long] == long
+
+
 def test_every_page_gets_a_row(spark):
     table = spark.createDataFrame([(1, "u", PAGE, 1), (1, "u", PAGE, 1), (2, None, None, 2), (None, "v", "<p>é", 3)], "page_id long, url string, html string, text int")
     out = sorted((r.page_id or 0, r.n_chars) for r in pages.extract(table).collect())
