@@ -38,7 +38,8 @@ FURNITURE = frozenset(
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-#: Words in ``class`` and ``id`` that mark such elements.
+#: Words in ``class`` and ``id`` that mark such elements. Ids made from titles hold them by
+#: chance, as in ``related-work``, so inside an article a longer name is only a hint.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments consent cookie "
     "cookies copyright disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager "
@@ -47,6 +48,7 @@ FURNITURE_NAMES = frozenset(
 )
 #: Elements that can be the article, if the page has no ``article`` or ``main`` around it.
 CONTAINERS = frozenset("div section table td".split())
+ROOTS = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element of the first kind ends where one of the second begins.
 _ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -55,6 +57,10 @@ _NAME = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<(?:[A-Za-z/!?][^<>]*)?\Z")
 
 
+def _has_furniture_word(attrs: dict[str, str | None], *names: str) -> bool:
+    return any(word in FURNITURE_NAMES for name in names for word in _NAME.findall((attrs.get(name) or "").lower()))
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text, tags, path of open elements)`` for each block, and which are mostly links."""
 
@@ -63,6 +69,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, int]] = []
         self.hidden = 0  # depth from which on nothing is read; 0 for none
         self.names = [""]  # by number, in the order in which elements open
+        self.doubtful: set[int] = set()  # elements to leave out if they have little text for their tags
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.links: list[bool] = []
         self.text: list[str] = []
@@ -94,9 +101,13 @@ class _Blocks(HTMLParser):
             return
         self.open.append((tag, len(self.names)))
         self.names.append(tag)
-        if not self.hidden and self.is_furniture(tag, dict(attrs)):
+        if self.hidden:
+            return
+        if self.is_furniture(tag, dict(attrs)):
             self.end_block()
             self.hidden = len(self.open)
+        elif tag in BLOCKS and tag not in HEADINGS and tag not in ROOTS and _has_furniture_word(dict(attrs), "class", "id"):
+            self.doubtful.add(len(self.names) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -119,18 +130,38 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
     def is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in ("html", "body", "main", "article"):
+        if tag in ROOTS:
             return False
         in_article = any(name in ("main", "article") for name, _ in self.open)
-        names = _NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
+        whole = (attrs.get("class") or "").lower().split()
+        if tag not in HEADINGS and not (in_article and tag == "section"):
+            whole.append((attrs.get("id") or "").lower())
+        named = any(name in FURNITURE_NAMES for name in whole)
+        if not in_article and tag not in HEADINGS:
+            named = named or _has_furniture_word(attrs, "class", *(["id"] if tag != "section" else []))
         return (
             tag in FURNITURE
             or tag == "header" and not in_article
             or "hidden" in attrs
             or (attrs.get("role") or "").lower() in FURNITURE_ROLES
-            or any(n in FURNITURE_NAMES for n in names)
+            or named
         )
 
+    def drop_doubtful(self) -> None:
+        """Leave out doubtful elements with less text for their tags than half the page's mean."""
+        sizes: dict[int, list[int]] = {}
+        for text, tags, path in self.blocks:
+            for element in self.doubtful.intersection(path):
+                size = sizes.setdefault(element, [0, 0])
+                size[0] += len(text)
+                size[1] += tags
+        if not sizes:
+            return
+        level = 0.5 * sum(len(text) / tags for text, tags, _ in self.blocks) / len(self.blocks)
+        dropped = {element for element, (length, tags) in sizes.items() if length / tags < level}
+        kept = [i for i, (_, _, path) in enumerate(self.blocks) if dropped.isdisjoint(path)]
+        self.blocks, self.links = [self.blocks[i] for i in kept], [self.links[i] for i in kept]
+
 
 def main_text(html: str | None, spread: float = 2.0, threshold: float = 0.5, share: float = 0.9) -> str:
     """The article of one page, a line for each block; empty if there is none.
@@ -145,6 +176,7 @@ def main_text(html: str | None, spread: float = 2.0, threshold: float = 0.5, sha
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
+    parser.drop_doubtful()
     blocks = parser.blocks
     if not blocks:
         return ""

@@ -32,6 +32,16 @@ def test_whole_article_without_an_article_element():
     assert text[0] == "Title" and [t for t in text if t in long] == long
 
 
+def test_names_made_from_titles_hide_nothing():
+    text = "This part of the article goes on for a good while, and then it ends."
+    part = f'<h2 id="social-impact">Impact</h2><p>{text}</p><section id="related-work"><h2>Related work</h2><p>{text}</p><p>{text}</p></section>'
+    furniture = '<div class="ad">Buy this</div><div class="ad-box"><a href="/">Buy</a> <a href="/">that</a></div>'
+    furniture += f'<div id="comments"><p>{text}</p></div>'
+    expected = "\n".join(["Impact", text, "Related work", text, text])
+    assert pages.main_text(f"<body><article>{part}{furniture}</article></body>") == expected
+    assert pages.main_text(f"<body><div>{part}{furniture}</div></body>") == expected
+
+
 def test_every_page_gets_a_row(spark):
     table = spark.createDataFrame([(1, "u", PAGE, 1), (1, "u", PAGE, 1), (2, None, None, 2), (None, "v", "<p>é", 3)], "page_id long, url string, html string, text int")
     out = sorted((r.page_id or 0, r.n_chars) for r in pages.extract(table).collect())
