@@ -13,14 +13,14 @@ Queries go out in blocks of bounded size, one pass over the vectors for each blo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from paddock.session import use_checkpoint_dir
+from paddock.llm.blocks import search_in_blocks
 
 SEGMENTS = (4, 16)
 STRETCH = 1024  # vectors tested at once, after the first few, which only set a mark to beat
@@ -28,15 +28,15 @@ FIRST = 64
 PAIRS = 1 << 15
 
 
-def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``vector``, each component ``x`` turned into ``floor(scale * x)``.
+def quantised(vectors: DataFrame, scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id`` and ``vector``, each component ``x`` turned into ``floor(scale * x)``, and the columns in ``keep``.
 
     Rows without an id, without a vector or with a null, NaN or infinite component go.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~F.coalesce(bad, F.lit(True))
-    return vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"))
+    return vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), *keep, whole.alias("vector"))
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_queries: int = 4096) -> DataFrame:
@@ -48,28 +48,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_queri
     with fewer candidates gets them all. Of queries with the same id, the smallest vector
     counts. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
-    spark = vectors.sparkSession
-    use_checkpoint_dir(spark)
+
+    def search(rows: list[Row]) -> DataFrame:
+        block = vectors.sparkSession.sparkContext.broadcast([(r.vec_id, np.array(r.vector, dtype=np.int64)) for r in rows])
+        found = vectors.select("vec_id", "vector").mapInArrow(_best_of(block, k), "query_id long, vec_id long, score long")
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    n_blocks = -(-queries.count() // block_queries)
-    blocked = queries.withColumn("_block", F.pmod(F.xxhash64("vec_id"), F.lit(max(n_blocks, 1))))
-    if n_blocks > 1:
-        blocked = blocked.checkpoint()
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-    for number in range(n_blocks):
-        rows = blocked.where(F.col("_block") == number).select("vec_id", "vector").collect()
-        block = spark.sparkContext.broadcast([(r.vec_id, np.array(r.vector, dtype=np.int64)) for r in rows])
-        part = vectors.select("vec_id", "vector").mapInArrow(_best_of(block, k), "query_id long, vec_id long, score long")
-        if n_blocks > 1:
-            part = _ranked(part, k).drop("rank").checkpoint()
-            block.destroy()
-        found = found.unionByName(part)
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
-
-
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return search_in_blocks(queries, "vec_id", block_queries, search).select("query_id", "rank", "vec_id", "score")
 
 
 def _outline(vectors: np.ndarray, segments: int) -> np.ndarray:
