@@ -266,7 +266,7 @@ class _Piece:
             "illegal": sum(pair not in _LEGAL for pair in zip(roles, roles[1:])), "first": roles[0], "last": roles[-1],
             "turns": len(self.numbers), "low": min(self.numbers, default=None), "high": max(self.numbers, default=None),
             "edits": [dict(zip(("start", "end", "cost", "edits"), way)) for way in found],
-        }
+        }
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,7 +341,7 @@ def repaired(turns: DataFrame, audits: DataFrame) -> DataFrame:
     return (
         rows.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", "audit", "role", "text")
         .mapInArrow(_edited, f"conv_id {kind}, place long, role string, text string")
-    )
+    )
 
 
 class _Editor:
