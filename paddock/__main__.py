@@ -1,6 +1,7 @@
 """Command line: run the race report or any job against an archive.
 
     python -m paddock report BASE OUT [--csv] [--overwrite]
+    python -m paddock preview NAME BASE [--rows N] [--csv]
     python -m paddock query NAME BASE OUT [--format parquet|csv]
     python -m paddock live VIEW SOURCE OUT [--available-now]
     python -m paddock list
@@ -8,7 +9,8 @@
 BASE holds ``<table>.parquet`` for each archive table. ``report`` writes the
 six report results as headered CSV folders under OUT and prints their row
 counts; with ``--csv``, BASE holds the public archive's CSV files instead
-(``drivers.csv`` and so on, with their original headers). ``query`` writes one job's result to OUT; ``live`` runs a streaming view
+(``drivers.csv`` and so on, with their original headers). ``preview`` prints the
+leading rows of one of the report's tables or results. ``query`` writes one job's result to OUT; ``live`` runs a streaming view
 (``clean`` and ``quarantine`` read a lap-timing feed folder, ``pits`` a pit
 stop folder, the others the cleaned laps table written by ``clean``) with
 its checkpoint under OUT, until stopped or, with ``--available-now``, until
@@ -26,7 +28,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from paddock import jobs
-from paddock.plans import exports
+from paddock.plans import exports, previews
 from paddock.sources.archive import read_archive
 from paddock.sources.csv import write_csv
 from paddock.sources.schemas import REPORT_TABLES
@@ -75,6 +77,11 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("out")
     rep.add_argument("--csv", action="store_true", help="read the public archive's CSV files")
     rep.add_argument("--overwrite", action="store_true")
+    pre = sub.add_parser("preview", help="print the leading rows of a report table or result")
+    pre.add_argument("name", choices=previews.PREVIEWED)
+    pre.add_argument("base")
+    pre.add_argument("--rows", type=int, default=20)
+    pre.add_argument("--csv", action="store_true", help="read the public archive's CSV files")
     q = sub.add_parser("query", help="write one job's result")
     q.add_argument("name", choices=job_names())
     q.add_argument("base")
@@ -95,9 +102,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "live":
         run_live(spark, args.view, args.source, args.out, args.available_now)
         return 0
-    if args.command == "report":
+    if args.command in ("report", "preview"):
         read = read_archive if args.csv else read_tables
-        counts = exports.export_report(spark, read(spark, args.base, *REPORT_TABLES), args.out, args.overwrite)
+        tables = read(spark, args.base, *REPORT_TABLES)
+    if args.command == "preview":
+        for row in previews.preview(tables, args.name, args.rows).orderBy("place").collect():
+            print("\t".join("" if cell is None else cell for cell in row.cells))
+        return 0
+    if args.command == "report":
+        counts = exports.export_report(spark, tables, args.out, args.overwrite)
         for row in counts.collect():
             print(f"{row.output}\t{row.rows}")
         return 0

@@ -13,7 +13,7 @@ from paddock.functions import ages
 from paddock.functions.times import duration_seconds
 from paddock.operators import core as operators
 
-from paddock.plans import careers, common, exports, graphs, laps, qualifying, quality, report, seasons
+from paddock.plans import careers, common, exports, forecasts, graphs, laps, passes, previews, qualifying, quality, ratings, report, seasons
 from paddock.session import fresh_path
 from paddock.sources import versions
 from paddock.sources.schemas import REPORT_TABLES, TABLES
@@ -127,6 +127,14 @@ def age_trend_by_year(spark: SparkSession, base: str) -> DataFrame:
     return report.age_trend_by_year(res, drv, rac)
 
 
+def season_findings(spark: SparkSession, base: str) -> DataFrame:
+    return report.season_findings(*_t(spark, base, "results", "races", "drivers", "pit_stops"))
+
+
+def result_previews(spark: SparkSession, base: str) -> DataFrame:
+    return previews.result_previews(read_tables(spark, base, *REPORT_TABLES))
+
+
 # Careers and teams ---------------------------------------------------------
 def podium_streaks(spark: SparkSession, base: str) -> DataFrame:
     res, rac = _t(spark, base, "results", "races")
@@ -198,6 +206,11 @@ def approx_distinct_drivers_per_season(spark: SparkSession, base: str) -> DataFr
     return careers.approx_distinct_drivers_per_season(res, rac)
 
 
+def merged_driver_careers(spark: SparkSession, base: str) -> DataFrame:
+    res, drv = _t(spark, base, "results", "drivers")
+    return careers.merged_driver_careers(res, drv)
+
+
 # Championships -------------------------------------------------------------
 def season_driver_standings(spark: SparkSession, base: str) -> DataFrame:
     res, rac = _t(spark, base, "results", "races")
@@ -229,6 +242,20 @@ def race_calendar_gaps(spark: SparkSession, base: str) -> DataFrame:
     return seasons.race_calendar_gaps(rac)
 
 
+def amended_season_tables(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return seasons.amended_season_tables(res, rac)
+
+
+def driver_elo_rating_by_series(spark: SparkSession, base: str) -> DataFrame:
+    res, rac = _t(spark, base, "results", "races")
+    return ratings.season_ratings(res, rac)
+
+
+def podium_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecasts.podium_forecast(*_t(spark, base, "results", "races", "qualifying"))
+
+
 # Lap timing ----------------------------------------------------------------
 def _laps(spark: SparkSession, base: str) -> DataFrame:
     return common.laps(read_table(spark, base, "lap_times"))
@@ -295,6 +322,22 @@ def sampled_laps(spark: SparkSession, base: str) -> DataFrame:
     return laps.sampled_laps(_laps(spark, base))
 
 
+def on_track_passes(spark: SparkSession, base: str) -> DataFrame:
+    return passes.on_track_passes(_laps(spark, base), read_table(spark, base, "pit_stops"))
+
+
+def lap_analysis_table(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Build the lap analysis table at ``table_path`` (a fresh one when not given) and read it back.
+
+    Each run writes a complete new version, stored by ``year``; the latest is the table.
+    """
+    path = table_path or fresh_path(spark, "lap_analysis_table")
+    rac, res, pit = _t(spark, base, "races", "results", "pit_stops")
+    table = laps.lap_analysis(_laps(spark, base), rac, res, pit)
+    written = versions.write_next(spark, table, path, partition_by="year")
+    return spark.read.schema(table.schema).parquet(written).select(*table.columns)
+
+
 # Qualifying ----------------------------------------------------------------
 def qualifying_times(spark: SparkSession, base: str) -> DataFrame:
     return qualifying.qualifying_times(read_table(spark, base, "qualifying"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.ages import REPORT_AS_OF, age_days, age_years, calendar_years
-from paddock.functions.names import filled_code
+from paddock.functions.names import filled_code, name_key
 from paddock.operators.core import preview_top_n
 from paddock.plans.common import current_results, starts
 
@@ -222,3 +222,35 @@ def approx_distinct_drivers_per_season(results: DataFrame, races: DataFrame, rsd
     """
     rows = results.select("race_id", "driver_id").join(races.select("race_id", "year"), "race_id")
     return rows.groupBy("year").agg(F.approx_count_distinct("driver_id", rsd).alias("drivers_est"))
+
+
+def persons(drivers: DataFrame) -> DataFrame:
+    """``person_id`` of each driver, the lowest id of the same person, and all the person's ``driver_ids``.
+
+    Drivers are one person if they share a known birth date and their names differ only in case,
+    white space and diacritics.
+    """
+    names = [name_key(F.col(c)).alias(f"_{c}") for c in ("forename", "surname")]
+    keyed = drivers.select("driver_id", "dob", *names)
+    known = F.col("dob").isNotNull() & F.col("_forename").isNotNull() & F.col("_surname").isNotNull()
+    keyed = keyed.withColumn("_alone", F.when(~known, F.col("driver_id")))
+    grouped = keyed.groupBy("dob", "_forename", "_surname", "_alone").agg(F.sort_array(F.collect_set("driver_id")).alias("driver_ids"))
+    return grouped.select(F.explode("driver_ids").alias("driver_id"), F.col("driver_ids")[0].alias("person_id"), "driver_ids")
+
+
+def merged_driver_careers(results: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Career totals of each person with a start, whatever ids they raced under.
+
+    Two ids of one person in the same race are one start, with the better position and both points.
+    """
+    started = starts(current_results(results)).join(persons(drivers), "driver_id")
+    races = started.groupBy("person_id", "race_id").agg(
+        F.min("position").alias("position"), F.sum("points").alias("points"), F.first("driver_ids").alias("driver_ids")
+    )
+    return races.groupBy("person_id").agg(
+        F.first("driver_ids").alias("driver_ids"),
+        F.count(F.lit(1)).alias("starts"),
+        F.count(F.when(F.col("position") == 1, 1)).alias("wins"),
+        F.count(F.when(F.col("position").between(1, 3), 1)).alias("podiums"),
+        F.sum("points").alias("points"),
+    )

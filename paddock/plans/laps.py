@@ -210,3 +210,21 @@ def sampled_laps(lap_rows: DataFrame, fraction: float = 0.01, seed: int = 7) ->
     buckets = 1_000_000
     u = F.pmod(F.xxhash64("race_id", "driver_id", "lap", F.lit(seed)), F.lit(buckets))
     return lap_rows.where(u < F.lit(int(round(fraction * buckets)))).select(*LAP_KEY, "position", "lap_ms")
+
+
+def lap_analysis(lap_rows: DataFrame, races: DataFrame, results: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Every lap with its season, circuit, team, grid place and whether the car stopped.
+
+    Team and grid place come from the car's current result, that with the lowest id if there are several.
+    What isn't known is null; no lap is left out.
+    """
+    cars = current_results(results).groupBy(*CAR).agg(F.min(F.struct("result_id", "constructor_id", "grid")).alias("_r"))
+    return (
+        lap_rows.join(races.select("race_id", "series", "year", "circuit_id"), "race_id", "left")
+        .join(cars, list(CAR), "left")
+        .join(pit_laps(pit_stops).withColumn("_pit", F.lit(True)), list(LAP_KEY), "left")
+        .select(
+            *LAP_KEY, "series", "year", "circuit_id", "_r.constructor_id", "_r.grid", "position", "lap_ms",
+            F.col("_pit").isNotNull().alias("pit_lap"), "recorded_at",
+        )
+    )

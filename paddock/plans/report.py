@@ -341,3 +341,38 @@ def age_trend_by_year(results: DataFrame, drivers: DataFrame, races: DataFrame)
     return yearly.select(
         "year", "entries", "avg_age", (F.col("avg_age") - F.lag("avg_age").over(w)).alias("change")
     )
+
+
+def season_findings(results: DataFrame, races: DataFrame, drivers: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """The report's conclusions, season by season.
+
+    Mean age of the oldest and the youngest entrant and their mean range, over races with an entrant of known
+    age, and how closely slow pit stops go with late finishes (Pearson correlation of each result's mean stop
+    with its finishing order). The correlation is null where either of them never varies.
+    """
+    ages = age_range_by_race(results, drivers, races).groupBy("year").agg(
+        F.count(F.lit(1)).alias("races"), *[F.avg(c).alias(name) for c, name in (("max_age", "avg_oldest"), ("min_age", "avg_youngest"), ("age_range", "avg_range"))]
+    )
+    stops = pit_stop_by_finish(results, pit_stops, ordered=False).where(F.col("avg_duration").isNotNull()).join(races.select("race_id", "year"), "race_id")
+    sides = ("avg_duration", "position_order")
+    varies = F.lit(True)
+    for side in sides:
+        varies &= F.min(side) < F.max(side)
+    corr = stops.groupBy("year").agg(F.when(varies, F.corr(*sides)).alias("pit_finish_corr"))
+    return ages.join(corr, "year", "left")
+
+
+def race_facts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One line of facts for each race: entrants, their extreme ages, season wins and mean pit stops.
+
+    Facts without anything to go by are null, and a race without results has 0 entrants.
+    """
+    pit, res, drv, rac, st = (tables[n] for n in ("pit_stops", "results", "drivers", "races", "driver_standings"))
+    entered = current_results(res).groupBy("race_id").agg(F.countDistinct("driver_id").alias("entrants"))
+    ages = age_range_by_race(res, drv, rac).select("race_id", "max_age", "min_age")
+    wins = st.join(drv.select("driver_id"), "driver_id", "left_semi").groupBy("race_id").agg(F.max("wins").alias("most_wins"), F.min("wins").alias("fewest_wins"))
+    stops = avg_pit_stop(pit).groupBy("race_id").agg(F.max("avg_duration").alias("slowest_avg"), F.min("avg_duration").alias("fastest_avg"))
+    facts = rac.select("race_id", "year", "name").distinct()
+    for part in (entered, ages, wins, stops):
+        facts = facts.join(part, "race_id", "left")
+    return facts.fillna(0, ["entrants"])

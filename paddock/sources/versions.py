@@ -38,13 +38,20 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v{found[-1]:06d}")
 
 
-def write_next(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next version and return its folder."""
+def write_next(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as the next version and return its folder.
+
+    ``partition_by`` names a column whose values get a folder each, so that one of them can be
+    read alone; Spark evens out the files, however unequal the folders are.
+    """
     found = versions(spark, path)
     number = (found[-1] + 1) if found else 1
     base = path.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex}"
-    df.write.parquet(staging)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(staging)
+    else:
+        df.write.parquet(staging)
     final = f"{base}/v{number:06d}"
     rename_path(spark, staging, final)
     return final

@@ -8,6 +8,7 @@ Layout of a live pipeline:
 
     lap_times stream --(clean_laps)--> laps table (append-only, one row per lap)
     laps table stream --> running order, fastest lap   (update, keyed log)
+    laps table and pit stop streams --> timing screen  (update, keyed log)
                       --> lap-count windows, sessions   (append, watermark)
 
 Every query writes with a checkpoint, so a stopped query restarted on the
@@ -191,6 +192,24 @@ def pit_stop_means(pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def screen_updates(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """What the timing screen keeps of each car: latest and best lap, and the numbers of its pit stops.
+
+    ``laps`` is the cleaned laps table, ``pit_stops`` the pit stop feed; one state per car takes in both.
+    """
+    seen = laps.select(*CAR, F.struct("lap", "recorded_at").alias("_lap"), "lap_ms", F.lit(None).cast("int").alias("stop"))
+    stopped = pit_stops.select(*CAR, F.lit(None).cast(seen.schema["_lap"].dataType).alias("_lap"), F.lit(None).cast("int").alias("lap_ms"), "stop")
+    cars = seen.unionByName(stopped).groupBy(*CAR).agg(F.max("_lap").alias("_last"), F.min("lap_ms").alias("best_ms"), F.collect_set("stop").alias("_stops"))
+    return cars.select(*CAR, F.col("_last.lap").alias("last_lap"), F.col("_last.recorded_at").alias("recorded_at"), "best_ms", F.size("_stops").cast("long").alias("stops"))
+
+
+def timing_screen(cars: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The screen from the cars' current rows: places and driver codes added, cars without a lap left out."""
+    order = Window.partitionBy("race_id").orderBy(F.desc("last_lap"), "recorded_at", "driver_id")
+    placed = cars.where(F.col("last_lap").isNotNull()).withColumn("place", F.row_number().over(order))
+    return placed.join(drivers.select("driver_id", "code"), "driver_id", "left").select(*CAR, "place", "code", "last_lap", "best_ms", "stops")
+
+
 # Running queries -----------------------------------------------------------
 def _start(writer, trigger: dict):
     return writer.trigger(**trigger).start()

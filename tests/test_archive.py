@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from paddock.__main__ import main
 from paddock.sources.archive import read_archive_table
 
@@ -46,3 +48,20 @@ def test_report_from_archive_files(spark, scratch, capsys):
     }
     means = spark.read.option("header", True).csv(os.path.join(out, "avg_pit_stop")).collect()
     assert {(r.driver_id, float(r.avg_duration)) for r in means} == {("1", 21.0), ("2", 60.0)}
+
+
+def test_our_own_names_in_camel_case(spark, scratch):
+    headers = {"races": ("date,time", "raceDate,raceTime"), "driver_standings": ("driverStandingsId", "standingId")}
+    for table, (public, ours) in headers.items():
+        with open(os.path.join(scratch, f"{table}.csv"), "w") as file:
+            file.write(FILES[table].replace(public, ours))
+    (race,) = read_archive_table(spark, scratch, "races").collect()
+    assert (race.race_date.isoformat(), race.series) == ("2020-03-01", None)
+    assert {r.standing_id for r in read_archive_table(spark, scratch, "driver_standings").collect()} == {1, 2}
+
+
+def test_missing_column_is_an_error(spark, scratch):
+    with open(os.path.join(scratch, "races.csv"), "w") as file:
+        file.write("raceId,year\n1,2020\n")
+    with pytest.raises(ValueError, match="round"):
+        read_archive_table(spark, scratch, "races")

@@ -102,3 +102,39 @@ def test_pit_stop_means_update(spark, scratch):
         live.run_keyed(live.pit_stop_means(live.pit_stop_stream(spark, feed_dir)), out, ckpt)
     got = live.read_keyed(spark, out, ["race_id"])
     assert_same(got.toPandas(), duckdb_result(base, reference_sql("live_pit_stop_mean")))
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_timing_screen_however_the_feeds_are_cut(spark, scratch, parts):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    feeds = {}
+    for table in ("lap_times", "pit_stops"):
+        staged, feeds[table] = os.path.join(scratch, f"staged-{table}"), os.path.join(scratch, table)
+        os.makedirs(staged)
+        os.makedirs(feeds[table])
+        rows = pq.read_table(os.path.join(base, f"{table}.parquet"))
+        rows = rows.sort_by("received_at") if table == "lap_times" else rows
+        for i in range(parts):
+            at = i * rows.num_rows // parts
+            pq.write_table(rows.slice(at, (i + 1) * rows.num_rows // parts - at), os.path.join(staged, f"{i}.parquet"))
+    laps, screen, seen = os.path.join(scratch, "laps"), os.path.join(scratch, "screen"), []
+    for i in range(parts):
+        for table, feed in feeds.items():
+            shutil.copy(os.path.join(scratch, f"staged-{table}", f"{i}.parquet"), feed)
+        # Each round starts the streams anew on their checkpoints.
+        live.run_clean_laps(spark, live.feed_stream(spark, feeds["lap_times"]), laps, os.path.join(scratch, "c-laps"))
+        updates = live.screen_updates(live.laps_stream(spark, laps), live.pit_stop_stream(spark, feeds["pit_stops"]))
+        live.run_keyed(updates, screen, os.path.join(scratch, "c-screen"))
+        cars = live.read_keyed(spark, screen, list(live.CAR))
+        seen.append(live.timing_screen(cars, spark.read.parquet(os.path.join(base, "drivers.parquet"))).toPandas())
+    assert all(len(a) < len(b) for a, b in zip(seen, seen[1:]))
+    lap_rows = live.first_copies(live.on_time(spark.read.parquet(os.path.join(base, "lap_times.parquet")))).toPandas()
+    stops = pq.read_table(os.path.join(base, "pit_stops.parquet")).to_pandas().groupby(["race_id", "driver_id"])["stop"].nunique()
+    got = seen[-1].set_index(["race_id", "driver_id"])
+    cars = lap_rows.groupby(["race_id", "driver_id"])
+    assert got["last_lap"].to_dict() == cars["lap"].max().to_dict()
+    assert got["best_ms"].dropna().astype(int).to_dict() == cars["lap_ms"].min().dropna().astype(int).to_dict()
+    assert got["stops"].to_dict() == {car: stops.get(car, 0) for car in got.index}
+    last = lap_rows.sort_values("lap").groupby(["race_id", "driver_id"]).tail(1).sort_values(["race_id", "lap", "recorded_at", "driver_id"], ascending=[True, False, True, True])
+    last["place"] = last.groupby("race_id").cumcount() + 1
+    assert got["place"].to_dict() == last.set_index(["race_id", "driver_id"])["place"].to_dict()
