@@ -28,8 +28,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of copies and near copies."""
-    return duplicates.keep_first(docs)
+    """Keeps the newest document of each group of copies and near copies.
+
+    Line removal has taken the lines that near copies share from all but the newest, which makes the rest
+    look less alike. So documents also count as near copies if they were so before.
+    """
+    return duplicates.keep_one(docs, newest=True, earlier=spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

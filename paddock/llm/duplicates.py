@@ -4,9 +4,10 @@ Texts are compared as weighted sets of shingles, five words each. A shingle's we
 its damped number of occurrences times its inverse document frequency, and the similarity of
 two texts is their weighted Jaccard similarity. Improved consistent weighted sampling
 draws the same shingle from two texts with just that probability. Bands of several
-samples bring similar texts together; within a band's bucket each text is compared with
-the most central one, so a bucket yields as many pairs as it has texts. Exact similarity,
-worked out from the whole texts, confirms every pair, and confirmed pairs chain into classes.
+samples bring similar texts together. The buckets of one central text form a group, and the exact
+similarity of all its texts, worked out from the whole texts, tells which of them are linked. A group
+is compared where its texts are, in blocks of bounded size, and gives no more links than it has
+texts, however many pairs are similar. Links chain into classes.
 
 Copies of one text are put together first and searched once.
 """
@@ -31,6 +32,8 @@ BAND_SAMPLES = 5
 SHUFFLES = 8  # of the samples; each gives SAMPLES // BAND_SAMPLES bands
 _BUCKET_BITS = 16
 _COMMON = 1 / 16  # share of documents from which on a shingle loses weight
+BLOCK_TEXTS, BLOCK_CHARS = 1000, 1 << 22  # about the most that is compared with as much again at once
+_FEW = 8  # shingles in so many texts of a block or fewer are compared pair by pair
 
 
 def shingles(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -135,7 +138,7 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``. Documents whose texts have the same words in the same
     order are copies. Texts with a similarity of ``threshold`` or more are linked; links and
     copies chain. Texts without words are like no other, and a document without a match is a
-    class of its own. Rows with the same ``doc_id`` are one document and give one row; a null
+    class of its own. Rows with the same ``doc_id`` are one document, alike if any of its texts is, and give one row; a null
     ``doc_id`` has a null class.
     """
     spark = docs.sparkSession
@@ -151,8 +154,9 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = worded.select("doc_id", "high", "low").join(copies, ["high", "low"]).select("doc_id", "first_id").checkpoint()
 
     alone = copies.where(F.col("doc_id") == F.col("first_id")).select("doc_id").distinct()
-    pairs = _candidates(signed.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key")))
-    links = _confirmed(texts, pairs, rare, threshold)
+    searched = signed.join(alone, "doc_id", "left_semi")
+    groups = _groups(searched.select("doc_id", F.explode("keys").alias("key")))
+    links = _links(texts, groups, rare, threshold)
     edges = links.select(F.col("doc_id").alias("src"), F.col("other_id").alias("dst")).unionByName(
         copies.where(F.col("doc_id") != F.col("first_id")).select(F.col("doc_id").alias("src"), F.col("first_id").alias("dst"))
     )
@@ -190,13 +194,15 @@ def _signatures(rare):
     return sign
 
 
-def _candidates(keyed: DataFrame) -> DataFrame:
-    """Pairs to compare: every text of a bucket with the bucket's most central text.
+def _groups(keyed: DataFrame) -> DataFrame:
+    """Texts to compare with each other: ``centre`` and ``doc_id``, the centres included.
 
-    Most central is the text that meets the most others over all its buckets: one from
-    which many copies were made, not a copy with changes of its own.
+    A bucket's centre is the text that meets the most others over all its buckets: one from
+    which many copies were made, not a copy with changes of its own. So most buckets of similar
+    texts have the same centre, and texts that share any bucket share a group.
     """
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).checkpoint()
+    several = F.min("doc_id") < F.max("doc_id")  # a document can have more than one text
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), several.alias("_several")).where("_several").drop("_several").checkpoint()
     members = keyed.join(shared, "key").checkpoint()
     met = members.groupBy("doc_id").agg(F.sum("n").alias("_met"))
     centres = (
@@ -204,38 +210,115 @@ def _candidates(keyed: DataFrame) -> DataFrame:
         .join(met, "doc_id")
         .groupBy("key")
         .agg(F.max(F.struct("_met", (-F.col("doc_id")).alias("_id"))).alias("_centre"))
-        .select("key", (-F.col("_centre._id")).alias("other_id"))
+        .select("key", (-F.col("_centre._id")).alias("centre"))
         .checkpoint()
     )
-    return members.select("key", "doc_id").join(centres, "key").where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id").distinct()
+    return members.select("key", "doc_id").join(centres, "key").select("centre", "doc_id").distinct()
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, rare, threshold: float) -> DataFrame:
-    """The pairs whose whole texts are similar enough."""
-    pairs = pairs.checkpoint()
-    wanted = pairs.select("doc_id").unionByName(pairs.select(F.col("other_id").alias("doc_id"))).distinct()
-    compared = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").checkpoint()
+def _links(texts: DataFrame, groups: DataFrame, rare, threshold: float) -> DataFrame:
+    """``doc_id`` and ``other_id`` of linked texts: enough of them to join all similar texts of a group.
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A large group is dealt into blocks, and each block is compared with itself and every other.
+    """
+    groups = groups.checkpoint()
+    compared = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").distinct().withColumn("_chars", F.length("text")).checkpoint()
+    members = groups.join(compared.select("doc_id", "_chars"), "doc_id")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("_chars") / BLOCK_CHARS))
+    sized = groups.join(members.groupBy("centre").agg(blocks.alias("_blocks")), "centre")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks"))
+    dealt = sized.select("centre", "doc_id", own.alias("_own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_with"))
+    place = ["centre", "low", "high"]
+    dealt = dealt.select("centre", "doc_id", F.least("_own", "_with").alias("low"), F.greatest("_own", "_with").alias("high"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, ids, sets = None, [], []
         for batch in batches:
-            sides = [[s for _, _, words in words_of(batch.column(c), LETTERS_AND_DIGITS) for s in shingles(words)] for c in ("text", "other")]
-            near = [similarity(a, b, rare.value) >= threshold for a, b in zip(*sides)]
-            yield batch.select(["doc_id", "other_id"]).filter(pa.array(near, pa.bool_()))
+            found = [s for _, _, words in words_of(batch.column("text"), LETTERS_AND_DIGITS) for s in shingles(words)]
+            for *key, doc_id, own in zip(*(batch.column(c).to_pylist() for c in [*place, "doc_id"]), found):
+                if key != at:
+                    yield _pairs(ids, linked(sets, rare.value, threshold))
+                    at, ids, sets = key, [], []
+                ids.append(doc_id)
+                sets.append(own)
+        yield _pairs(ids, linked(sets, rare.value, threshold))
 
     return (
-        pairs.join(compared, "doc_id")
-        .join(compared.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other")), "other_id")
-        .select("doc_id", "other_id", "text", "other")
-        .mapInArrow(confirm, "doc_id long, other_id long")
+        dealt.join(compared.select("doc_id", "text"), "doc_id")
+        .repartition(*place).sortWithinPartitions(*place)
+        .mapInArrow(compare, "doc_id long, other_id long")
         .checkpoint()
     )
 
 
-def keep_first(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest id.
+def _pairs(ids: list[int], others: np.ndarray) -> pa.RecordBatch:
+    ids = np.array(ids, dtype=np.int64)
+    apart = np.flatnonzero(others != np.arange(len(ids)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[apart]), pa.array(ids[others[apart]])], names=["doc_id", "other_id"])
+
 
-    Of rows with the same ``doc_id`` one stays. Rows without a ``doc_id`` all stay.
+def linked(sets: list[tuple[np.ndarray, np.ndarray]], rare: np.ndarray, threshold: float) -> np.ndarray:
+    """For each text the first one that links of ``threshold`` or more lead to.
+
+    The weight that two texts share is an inner product: a shingle's n-th occurrence adds the same to all
+    texts that have n of it. Shingles in many texts are multiplied as matrices, others pair by pair.
+    """
+    n = len(sets)
+    if n < 2:
+        return np.arange(n)
+    owner = np.repeat(np.arange(n), [len(found) for found, _ in sets])
+    every, times = (np.concatenate(part) for part in zip(*sets))
+    totals = np.bincount(owner, _weights(every, times, rare), minlength=n)
+    _, column, spread = np.unique(every, return_inverse=True, return_counts=True)
+    use = spread[column] > 1
+    owner, column, times, rarities = owner[use], column[use], times[use], rare[_bucket(every[use])]
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + 1
+    owner, column = np.repeat(owner, times), np.repeat(column, times)
+    added = np.repeat(rarities, times) * np.where(nth > 1, np.log(nth / np.maximum(nth - 1, 1)), 1)
+    order = np.lexsort((owner, nth, column))
+    owner, column, nth, added = owner[order], column[order], nth[order], added[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (column[1:] != column[:-1]) | (nth[1:] != nth[:-1])
+    column = np.cumsum(new) - 1
+    many = np.bincount(column)[column] > _FEW if len(column) else new
+
+    shared = np.zeros(n * n)
+    few_owner, few_column, few_added = owner[~many], column[~many], added[~many]
+    for step in range(1, _FEW):
+        same = np.flatnonzero(few_column[step:] == few_column[:-step])
+        shared += np.bincount(few_owner[same] * n + few_owner[same + step], few_added[same], minlength=n * n)
+    shared = shared.reshape(n, n)
+    shared += shared.T
+    _, dense = np.unique(column[many], return_inverse=True)
+    for start in range(0, dense.max(initial=-1) + 1, BLOCK_TEXTS):
+        part = slice(*np.searchsorted(dense, [start, start + BLOCK_TEXTS]))
+        matrix = np.zeros((n, BLOCK_TEXTS))
+        matrix[owner[many][part], dense[part] - start] = np.sqrt(added[many][part])
+        shared += matrix @ matrix.T
+    near = shared >= (threshold - 1e-9) * (totals[:, None] + totals - shared)
+    near &= totals > 0
+    np.fill_diagonal(near, True)
+    first = np.arange(n)
+    while True:
+        nearer = np.where(near, first, n).min(axis=1)
+        if np.array_equal(nearer, first):
+            return first
+        first = nearer
+
+
+def keep_one(docs: DataFrame, threshold: float = 0.8, newest: bool = False, earlier: DataFrame | None = None) -> DataFrame:
+    """``docs`` with one document of each class: that with the smallest id, or the largest if ``newest``.
+
+    ``earlier`` may hold the documents as they were before they were edited. Two documents are then also
+    near copies if their earlier texts are. Of rows with the same ``doc_id`` one stays. Rows
+    without a ``doc_id`` all stay.
     """
-    found = classes(docs, threshold).where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("_copy"))
-    kept = docs.join(found.hint("shuffle_hash"), docs["doc_id"] == F.col("_copy"), "left_anti")
+    texts = docs.select("doc_id", "text")
+    found = classes(texts if earlier is None else texts.unionByName(earlier.select("doc_id", "text")), threshold)
+    if earlier is not None:
+        found = found.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = found.checkpoint()
+    keepers = found.groupBy("class_id").agg((F.max if newest else F.min)("doc_id").alias("doc_id"))
+    copies = found.select("doc_id").join(keepers, "doc_id", "left_anti").select(F.col("doc_id").alias("_copy"))
+    kept = docs.join(copies.hint("shuffle_hash"), docs["doc_id"] == F.col("_copy"), "left_anti")
     return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))

@@ -87,7 +87,7 @@ def test_near_duplicates(docs):
     assert found[0] == found[1] == found[3] == 0
     assert found[2] == 2 and found[7] == found[8] == 7
     assert found[4] == 4 and found[5] == 5 and found[6] == 6 and found[None] is None
-    kept = duplicates.keep_first(docs)
+    kept = duplicates.keep_one(docs)
     assert kept.columns == docs.columns
     assert {1, 3, 8}.isdisjoint(r.doc_id for r in kept.collect()) and kept.where("doc_id = 0").count() == 1
 
