@@ -1,8 +1,9 @@
 """The main text of web pages.
 
-The standard library's parser streams over a page once and cuts it into blocks, leaving
-out elements that never hold the article (navigation, adverts, scripts and so on, by tag,
-role or class name). What is left may still mix article and page furniture. Furniture has
+The standard library's parser streams over a page once and cuts it into blocks. Elements that
+never hold the article (navigation, adverts and so on, by tag, role or class name) are left
+out, unless it turns out that one of them is wrapped around the article. A page's only ``article`` element is its
+article, however short. Other pages may still mix article and page furniture. Furniture has
 little text for its tags, so each block gets its ratio of text to tags, a Gaussian window
 smooths the ratios along the page, and a threshold splits off the dense regions. The
 article is the innermost ``article`` or ``main`` that holds nearly all of the dense text; all
@@ -29,11 +30,12 @@ BLOCKS = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold the article.
-FURNITURE = frozenset(
-    "applet aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object script select style "
-    "svg template textarea title video".split()
+#: Elements whose content is no text of the page.
+UNREAD = frozenset(
+    "applet audio button canvas datalist head iframe map noscript object script select style svg template textarea title video".split()
 )
+#: Elements around page furniture.
+FURNITURE = frozenset("aside dialog footer form menu nav".split())
 #: Values of ``role`` that mark such elements.
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
@@ -46,6 +48,8 @@ FURNITURE_NAMES = frozenset(
     "pagination popup promo promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget widgets".split()
 )
+#: Those of them that mark what readers wrote, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment commentlist comments disqus replies respond".split())
 #: Elements that can be the article, if the page has no ``article`` or ``main`` around it.
 CONTAINERS = frozenset("div section table td".split())
 ROOTS = frozenset("html body main article".split())
@@ -57,8 +61,8 @@ _NAME = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<(?:[A-Za-z/!?][^<>]*)?\Z")
 
 
-def _has_furniture_word(attrs: dict[str, str | None], *names: str) -> bool:
-    return any(word in FURNITURE_NAMES for name in names for word in _NAME.findall((attrs.get(name) or "").lower()))
+def _furniture_words(attrs: dict[str, str | None], *names: str) -> set[str]:
+    return FURNITURE_NAMES.intersection(word for name in names for word in _NAME.findall((attrs.get(name) or "").lower()))
 
 
 class _Blocks(HTMLParser):
@@ -70,6 +74,7 @@ class _Blocks(HTMLParser):
         self.hidden = 0  # depth from which on nothing is read; 0 for none
         self.names = [""]  # by number, in the order in which elements open
         self.doubtful: set[int] = set()  # elements to leave out if they have little text for their tags
+        self.furniture: dict[int, bool] = {}  # elements to leave out, and whether that is sure
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.links: list[bool] = []
         self.text: list[str] = []
@@ -103,10 +108,14 @@ class _Blocks(HTMLParser):
         self.names.append(tag)
         if self.hidden:
             return
-        if self.is_furniture(tag, dict(attrs)):
+        sure = self.is_furniture(tag, dict(attrs))
+        if tag in UNREAD:
             self.end_block()
             self.hidden = len(self.open)
-        elif tag in BLOCKS and tag not in HEADINGS and tag not in ROOTS and _has_furniture_word(dict(attrs), "class", "id"):
+        elif sure is not None:
+            self.end_block()
+            self.furniture[len(self.names) - 1] = sure
+        elif tag in BLOCKS and tag not in HEADINGS and tag not in ROOTS and _furniture_words(dict(attrs), "class", "id"):
             self.doubtful.add(len(self.names) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,7 +126,7 @@ class _Blocks(HTMLParser):
                 return
 
     def shut(self, at: int) -> None:
-        if any(name in BLOCKS for name, _ in self.open[at:]):
+        if any(name in BLOCKS or number in self.furniture for name, number in self.open[at:]):
             self.end_block()
         del self.open[at:]
         if self.hidden > len(self.open):
@@ -129,23 +138,58 @@ class _Blocks(HTMLParser):
             if any(name == "a" for name, _ in self.open):
                 self.linked += len(data.strip())
 
-    def is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool | None:
+        """None for an element that can be part of the article, else whether it is surely not around it."""
         if tag in ROOTS:
-            return False
+            return None
         in_article = any(name in ("main", "article") for name, _ in self.open)
         whole = (attrs.get("class") or "").lower().split()
         if tag not in HEADINGS and not (in_article and tag == "section"):
             whole.append((attrs.get("id") or "").lower())
-        named = any(name in FURNITURE_NAMES for name in whole)
-        if not in_article and tag not in HEADINGS:
-            named = named or _has_furniture_word(attrs, "class", *(["id"] if tag != "section" else []))
-        return (
-            tag in FURNITURE
-            or tag == "header" and not in_article
+        if (
+            (tag in FURNITURE and tag != "form")
+            or (tag == "header" and not in_article)
             or "hidden" in attrs
             or (attrs.get("role") or "").lower() in FURNITURE_ROLES
-            or named
-        )
+            or any(name in FURNITURE_NAMES for name in whole)
+        ):
+            return True
+        words = set() if in_article or tag in HEADINGS else _furniture_words(attrs, "class", *(["id"] if tag != "section" else []))
+        if words or tag == "form":
+            return not COMMENT_NAMES.isdisjoint(words)
+        return None
+
+    def drop_furniture(self) -> None:
+        """Leave out furniture, but not what is wrapped around the article.
+
+        A form, or an element with a longer name such as ``no-sidebar``, can hold the whole page. It is no furniture if it
+        has an ``article`` or ``main``, or else most of the text, and no such element is left outside.
+        """
+        total = sum(len(text) for text, _, _ in self.blocks)
+        while True:
+            inside: dict[int, int] = {}
+            for text, _, path in self.blocks:
+                outermost = next((e for e in path if e in self.furniture), None)
+                marked = any(self.names[e] in ("main", "article") for e in path)
+                if outermost is None and marked:
+                    inside = {}
+                    break
+                if outermost is not None and not self.furniture[outermost]:
+                    inside[outermost] = inside.get(outermost, 0) + (total if marked else len(text))
+            around = [e for e, length in inside.items() if 2 * length > total]
+            if not around:
+                break
+            for element in around:
+                del self.furniture[element]
+        blocks, links, tags = [], [], 0
+        for (text, own, path), link in zip(self.blocks, self.links):
+            if self.furniture.keys().isdisjoint(path):
+                blocks.append((text, own + tags, path))
+                links.append(link)
+                tags = 0
+            else:
+                tags += own - 1  # furniture's tags count for the text after it
+        self.blocks, self.links = blocks, links
 
     def drop_doubtful(self) -> None:
         """Leave out doubtful elements with less text for their tags than half the page's mean."""
@@ -168,7 +212,7 @@ def main_text(html: str | None, spread: float = 2.0, threshold: float = 0.5, sha
 
     ``spread`` is the standard deviation, in blocks, of the Gaussian that smooths the ratios
     of text to tags. Blocks above ``threshold`` times the mean of the smoothed ratios are
-    dense. The article is the innermost ``article`` or ``main`` with ``share`` of the dense
+    dense. The article is the page's only ``article``, or the innermost ``article`` or ``main`` with ``share`` of the dense
     text, or else what :func:`_unmarked` finds. White space inside a block becomes one space;
     character references are decoded. A tag cut off by the end of the page is dropped.
     """
@@ -176,10 +220,14 @@ def main_text(html: str | None, spread: float = 2.0, threshold: float = 0.5, sha
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
+    parser.drop_furniture()
     parser.drop_doubtful()
     blocks = parser.blocks
     if not blocks:
         return ""
+    articles = {next((e for e in path if parser.names[e] == "article"), None) for _, _, path in blocks} - {None}
+    if len(articles) == 1:
+        return "\n".join(text for text, _, path in blocks if not articles.isdisjoint(path))
     ratios = np.array([len(text) / tags for text, tags, _ in blocks])
     reach = min(int(3 * spread), len(ratios) - 1)
     window = np.exp(-0.5 * (np.arange(-reach, reach + 1) / spread) ** 2)

@@ -42,6 +42,25 @@ def test_names_made_from_titles_hide_nothing():
     assert pages.main_text(f"<body><div>{part}{furniture}</div></body>") == expected
 
 
+def test_wrappers_with_furniture_names_hide_nothing():
+    text = [f"Paragraph {i} goes on for a good while, as those of an article do, and then it ends." for i in range(5)]
+    inside = "".join(f"<p>{t}</p>" for t in text)
+    around = '<nav><a href="/">Home</a></nav>', '<div class="sidebar"><p>Other news of today</p></div><footer>Imprint</footer>'
+    wrappers = ['<form id="aspnetForm">', '<div class="content-sidebar-wrap">', '<div class="site no-sidebar">', '<div id="page-with-navbar">']
+    for article in (f"<article>{inside}</article>", f"<main>{inside}</main>", f"<div>{inside}</div>"):
+        for wrapper in [*wrappers, "".join(wrappers)]:
+            ends = "</div>" * wrapper.count("<div") + "</form>" * wrapper.count("<form")
+            assert pages.main_text(f"<body>{wrapper}{around[0]}{article}{around[1]}{ends}</body>") == "\n".join(text), wrapper
+
+
+def test_a_short_article_among_long_texts():
+    long = "".join(f"<p>What reader {i} had to say about all this went on for a good while, and then it ended.</p>" for i in range(20))
+    for other in (f"<div>{long}</div>", f'<div id="comments-area">{long}</div>', f'<div class="feedback">{long}</div>'):
+        assert pages.main_text(f"<body><main><article><h1>News</h1><p>In brief.</p></article>{other}</main></body>") == "News\nIn brief."
+    text = "<p>The article goes on for a while too, and then it ends.</p>"
+    assert pages.main_text(f'<body><div>{text}</div><div id="comments-area">{long}</div></body>') == text[3:-4]
+
+
 def test_every_page_gets_a_row(spark):
     table = spark.createDataFrame([(1, "u", PAGE, 1), (1, "u", PAGE, 1), (2, None, None, 2), (None, "v", "<p>é", 3)], "page_id long, url string, html string, text int")
     out = sorted((r.page_id or 0, r.n_chars) for r in pages.extract(table).collect())
