@@ -4,7 +4,6 @@ current results in one total order, and CSV round trips of any table."""
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import types as T
 
 from paddock.plans import report
 from paddock.plans.common import current_results
-from paddock.session import filesystem, path_exists, rename_path
+from paddock.session import commit_folder, filesystem, path_exists, staging_path
 from paddock.sources.csv import read_csv_text, read_csv_typed, write_csv
 
 REPORT_OUTPUTS = (
@@ -43,56 +42,45 @@ def _input_version(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
     """A hash of the files that ``tables`` are read from, and of the plans over them."""
     seen = []
     for name in sorted(tables):
-        files = sorted(tables[name].inputFiles())
-        seen.append(f"{name} {'' if files else tables[name].semanticHash()}")
-        for file in files:
-            fs, path = filesystem(spark, file)
-            status = fs.getFileStatus(path)
-            seen.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+        files = tables[name].inputFiles()
+        if files:  # Spark lists them with their sizes and times; it doesn't open them
+            found = spark.read.format("binaryFile").load(files).select(F.xxhash64("path", "length", "modificationTime").alias("_h"))
+            seen.append(f"{name} {len(files)} {found.agg(F.sum(F.col('_h').cast('decimal(38,0)'))).first()[0]}")
+        else:
+            seen.append(f"{name} {tables[name].semanticHash()}")
     return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:16]
 
 
-def _last_input(spark: SparkSession, base: str) -> str | None:
-    """The input version of the latest run that wrote to ``base``."""
-    fs, folder = filesystem(spark, f"{base.rstrip('/')}.inputs")
-    runs = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    return max(runs)[1].partition("-")[0] if runs else None
-
-
 def export_report(
     spark: SparkSession, tables: dict[str, DataFrame], base: str, overwrite: bool = False
 ) -> DataFrame:
     """Write each report result as a headered CSV folder ``<base>/<name>``.
 
     Each result is written to a staging folder and moved into place once
-    complete, so a folder under its final name always holds one whole copy.
-    A run stopped part-way and started again on the same input keeps the
-    folders that are already complete and writes the rest; ``<base>.inputs``
-    records which input each run had. An export of other input, or a folder
-    that is not a complete export, is refused unless ``overwrite`` is set.
+    complete, so a folder under its final name always holds one whole copy. It names the input that
+    it was built from in an empty file ``_input-<version>``. A run stopped part-way and started again on the same input
+    keeps the folders that are already complete and writes the rest, with ``overwrite`` too. A folder that holds a
+    result of other input, or no complete export, is refused before anything is written, unless ``overwrite`` is set;
+    then it is moved aside.
 
     Returns one row per result with its name and its row count as read back
     from the written files.
     """
     results = build_report(tables)
+    mark = f"_input-{_input_version(spark, tables)}"
+    folders = {name: f"{base.rstrip('/')}/{name}" for name in REPORT_OUTPUTS}
+    ready = {name for name, final in folders.items() if path_exists(spark, f"{final}/_SUCCESS") and path_exists(spark, f"{final}/{mark}")}
+    other = [final for name, final in folders.items() if name not in ready and path_exists(spark, final)]
+    if other and not overwrite:
+        raise FileExistsError(f"{', '.join(other)}: not a complete export of this input; pass overwrite=True")
     counts = []
-    started = any(path_exists(spark, f"{base.rstrip('/')}/{name}") for name in REPORT_OUTPUTS)
-    version = _input_version(spark, tables)
-    if started and not overwrite and _last_input(spark, base) != version:
-        raise FileExistsError(f"{base} holds an export of other input; pass overwrite=True")
-    fs, mark = filesystem(spark, f"{base.rstrip('/')}.inputs/{version}-{uuid.uuid4().hex}")
-    fs.mkdirs(mark)
-    for name in REPORT_OUTPUTS:
-        final = f"{base.rstrip('/')}/{name}"
-        if overwrite:
-            write_csv(results[name], final, overwrite=True)
-        elif path_exists(spark, final):
-            if not path_exists(spark, f"{final}/_SUCCESS"):
-                raise FileExistsError(f"{final} exists and is not a complete export; pass overwrite=True")
-        else:
-            staging = f"{base.rstrip('/')}/_staging_{name}_{uuid.uuid4().hex}"
+    for name, final in folders.items():
+        if name not in ready:
+            staging = staging_path(final)
             write_csv(results[name], staging)
-            rename_path(spark, staging, final)
+            fs, marked = filesystem(spark, f"{staging}/{mark}")
+            fs.create(marked).close()
+            commit_folder(spark, staging, final, replace=overwrite)
         counts.append(
             read_csv_text(spark, final).groupBy().agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("output"), "rows")

@@ -3,6 +3,8 @@ and dangling references, and keyed merges of revised batches."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,38 +121,23 @@ INGEST_CHECKS = {
 }
 
 
-def validate_tables(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table (accepted rows, quarantined rows with a ``reason``).
+def validated(table: DataFrame, checks: tuple[str, ...], races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The rows of ``table`` with an ``outcome``: 'accepted' or the first reason to reject them.
 
-    Reasons, first failing wins: 'repeat', 'unknown_race', 'unknown_driver',
-    'bad_value' (a pit stop duration that is present but malformed).
+    Reasons in order: 'repeat', 'unknown_race', 'unknown_driver', 'bad_value' (a pit stop duration that is
+    present but malformed). ``checks`` names those that apply besides 'repeat'.
     """
-    race_ids = tables["races"].select("race_id").where(F.col("race_id").isNotNull()).distinct()
-    driver_ids = tables["drivers"].select("driver_id").where(F.col("driver_id").isNotNull()).distinct()
-    out = {}
-    for name, checks in INGEST_CHECKS.items():
-        df = tables[name]
-        cols = df.columns
-        unique, extra = _split_repeats(df)
-        rejected = [extra.withColumn("reason", F.lit("repeat"))]
-        rows = unique
-        if "race" in checks:
-            rows = rows.join(race_ids.withColumn("_race_ok", F.lit(True)), "race_id", "left")
-            rejected.append(rows.where(F.col("_race_ok").isNull()).select(*cols).withColumn("reason", F.lit("unknown_race")))
-            rows = rows.where(F.col("_race_ok")).select(*cols)
-        if "driver" in checks:
-            rows = rows.join(driver_ids.withColumn("_driver_ok", F.lit(True)), "driver_id", "left")
-            rejected.append(rows.where(F.col("_driver_ok").isNull()).select(*cols).withColumn("reason", F.lit("unknown_driver")))
-            rows = rows.where(F.col("_driver_ok")).select(*cols)
-        if "value" in checks:
-            bad = duration_status(F.col("duration")) == "malformed"
-            rejected.append(rows.where(bad).withColumn("reason", F.lit("bad_value")))
-            rows = rows.where(~bad)
-        quarantined = rejected[0]
-        for r in rejected[1:]:
-            quarantined = quarantined.unionByName(r)
-        out[name] = (rows.select(*cols), quarantined.select(*cols, "reason"))
-    return out
+    rows, extra = _split_repeats(table)
+    outcome = F.when(F.lit(False), F.lit(""))
+    for check, parent in (("race", races), ("driver", drivers)):
+        if check in checks:
+            known = parent.select(f"{check}_id").distinct().withColumn(f"_{check}", F.lit(True))
+            rows = rows.join(known, f"{check}_id", "left")
+            outcome = outcome.when(F.col(f"_{check}").isNull(), f"unknown_{check}")
+    if "value" in checks:
+        outcome = outcome.when(duration_status(F.col("duration")) == "malformed", "bad_value")
+    rows = rows.select(*table.columns, outcome.otherwise("accepted").alias("outcome"))
+    return rows.unionByName(extra.withColumn("outcome", F.lit("repeat")))
 
 
 def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], out_path: str) -> DataFrame:
@@ -161,28 +148,20 @@ def ingest_tables(spark: SparkSession, tables: dict[str, DataFrame], out_path: s
     ``outcome``: ``outcome=accepted`` holds the accepted rows with their
     typed columns, the other partitions the quarantined rows by reason. A
     rerun replaces the folder (the earlier one is moved aside, not
-    deleted). The counts are read back from what was written.
+    deleted). The counts are read back from what was written; a table without rows has none.
     """
     from paddock.session import commit_folder, staging_path
 
-    split = validate_tables(tables)
     counts = []
-    for name, (accepted, quarantined) in split.items():
+    for name, checks in INGEST_CHECKS.items():
         target = f"{out_path}/{name}"
-        rows = accepted.withColumn("outcome", F.lit("accepted")).unionByName(
-            quarantined.withColumnRenamed("reason", "outcome")
-        )
+        rows = validated(tables[name], checks, tables["races"], tables["drivers"])
         staging = staging_path(target)
         rows.write.mode("errorifexists").partitionBy("outcome").parquet(staging)
         commit_folder(spark, staging, target, replace=True)
-        counts.append(
-            spark.read.parquet(target).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), "outcome", "rows")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.where(F.col("rows") > 0)
+        written = spark.read.schema(rows.schema).parquet(target)
+        counts.append(written.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "outcome", "rows"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:

@@ -63,6 +63,30 @@ def test_report_export_and_restart(spark, scratch):
     assert sorted(back.collect()) == sorted(built["age_range_by_race"].collect())
 
 
+def test_stopped_overwrite_never_mixes_results(spark, scratch, monkeypatch):
+    first, second = (read_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], name), *REPORT_TABLES) for name in ("sf0.001", "odd"))
+    out = os.path.join(scratch, "report")
+    exports.export_report(spark, first, out)
+    write, written = exports.write_csv, []
+
+    def stops_after_two(df, path, **options):
+        if len(written) == 2:
+            raise InterruptedError
+        written.append(path)
+        write(df, path, **options)
+
+    monkeypatch.setattr(exports, "write_csv", stops_after_two)
+    with pytest.raises(InterruptedError):
+        exports.export_report(spark, second, out, overwrite=True)
+    monkeypatch.setattr(exports, "write_csv", write)
+    for tables in (first, second):
+        with pytest.raises(FileExistsError):
+            exports.export_report(spark, tables, out)
+    counts = {r.output: r.rows for r in exports.export_report(spark, second, out, overwrite=True).collect()}
+    assert counts == {name: df.count() for name, df in exports.build_report(second).items()}
+    assert {r.output: r.rows for r in exports.export_report(spark, second, out).collect()} == counts
+
+
 def test_sorted_export_file_order(spark, scratch):
     from paddock.sources.tables import read_table
 
