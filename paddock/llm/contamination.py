@@ -74,7 +74,7 @@ def _mark(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - _FILTER_BITS)
 
 
-def find(docs: DataFrame, benchmark: DataFrame, window: int = 13, most_words: int = 5_000_000) -> DataFrame:
+def find(docs: DataFrame, benchmark: DataFrame, window: int = 13, most_words: int = 500_000) -> DataFrame:
     """Add to ``docs`` what they share with ``benchmark``.
 
     ``docs`` has ``text``; ``benchmark`` has ``item_id`` and ``text``. Words are runs of
@@ -83,7 +83,7 @@ def find(docs: DataFrame, benchmark: DataFrame, window: int = 13, most_words: in
     without words have none. ``_words`` is the number of a document's words, ``_n_hit`` how
     many of them lie in an occurrence of a window, ``_hits`` a bit for each word (null if
     none is hit) and ``_items`` the sorted ids of the items found. Null texts have no words. ``most_words`` bounds the benchmark
-    words that tasks hold at a time; a larger benchmark takes several passes.
+    words that a task holds at a time, at less than a kilobyte each; a larger benchmark takes several passes.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
@@ -156,4 +156,6 @@ def verdicts(found: DataFrame, one_in: int = 20) -> DataFrame:
 def keep_clean(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """``docs`` without those of which one word in ``one_in`` or more stems from ``benchmark``."""
     clean = (F.col("_n_hit") == 0) | (F.col("_n_hit") * one_in < F.col("_words"))
-    return find(docs, benchmark, window).where(clean).select(*docs.columns)
+    aside = {c: f"{c}_of_document" for c in MARKS if c in docs.columns}
+    found = find(docs.withColumnsRenamed(aside), benchmark, window).where(clean).drop(*MARKS)
+    return found.withColumnsRenamed({new: old for old, new in aside.items()}).select(*docs.columns)

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES, CHUNK_TEXTS = 1 << 20, 2048
 
 _BASE = 0x9E3779B97F4A7C17  # 3 modulo 4, so that no short run of its powers repeats in the low bits
 _MASK = (1 << 64) - 1
@@ -95,8 +95,8 @@ class Words:
 def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, int, Words]]:
     """Split a text column into words, a bounded stretch of rows at a time.
 
-    Yields first row, end row and the words of those rows. A stretch holds about
-    ``CHUNK_BYTES`` of text, or one longer text whole. Null texts have no words.
+    Yields first row, end row and the words of those rows. A stretch holds at most ``CHUNK_TEXTS`` texts
+    and about ``CHUNK_BYTES`` of them, or one longer text whole. Null texts have no words.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
@@ -106,7 +106,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, int
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
-        end = min(max(end, row + 1), len(texts))
+        end = min(max(end, row + 1), row + CHUNK_TEXTS, len(texts))
         bounds = offsets[row : end + 1]
         yield row, end, Words(data[bounds[0] : bounds[-1]], bounds - bounds[0], word_bytes)
         row = end

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -131,17 +131,21 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score(docs: DataFrame, model: Neighbours, out: str = "score") -> DataFrame:
     """Add to ``docs`` the column ``out``: from 0 to 1, higher where ``text`` is likelier good.
 
-    Texts that are null, empty or like no labelled one get one half.
+    Texts that are null, empty or like no labelled one get one half. Repeated rows get the same score.
     """
+    return docs.withColumn(out, _scores(docs, model))
+
+
+def _scores(docs: DataFrame, model: Neighbours) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts: pa.Array) -> pa.Array:
         found = [shared.value.scores(term_counts(words)) for _, _, words in words_of(texts, NOT_SPACE)]
         return pa.array(np.concatenate(found) if found else [], pa.float64())
 
-    return docs.withColumn(out, F.arrow_udf(scores, DoubleType())(docs["text"]))
+    return F.arrow_udf(scores, DoubleType())(docs["text"])
 
 
 def keep_good(docs: DataFrame, model: Neighbours, least: float = 0.5) -> DataFrame:
     """``docs`` without those that score below ``least``."""
-    return score(docs, model, "_quality").where(F.col("_quality") >= least).select(*docs.columns)
+    return docs.where(_scores(docs, model) >= least)

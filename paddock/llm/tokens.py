@@ -7,8 +7,8 @@ at a position.
 
 Spaces are written as ``▁``, one more before the text. No piece has ``▁`` after another
 character, so stretches from one space to the next are split on their own and remembered:
-a corpus has far fewer different words than words. Scores are whole multiples of 2**-16,
-whose sums are exact, so a stretch gets the same pieces anywhere in a text.
+a corpus has far fewer different words than words. Scores keep the model's single precision, whose
+sums are exact in double precision, so a stretch gets the same pieces anywhere in a text.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -38,13 +39,16 @@ def load_vocabulary(path: str | None = None) -> list[tuple[str, float]]:
     order, in whole numbers; there, the piece of rank ``r`` gets the log of ``1 / r``, as word
     counts follow their rank. ``path`` defaults to ``VOCABULARY`` in ``TOKENIZER_DIR``.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not (path or folder):
+        raise ValueError("pass the path of a SentencePiece model, or set TOKENIZER_DIR to the folder that holds one")
+    model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(folder, VOCABULARY))
     special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()) if not special(i)]
     if all(score == int(score) for _, score in pieces):
         ranked = sorted(pieces, key=lambda p: -p[1])
         pieces = [(piece, -math.log(rank)) for rank, (piece, _) in enumerate(ranked, 1)]
-    return [(piece, round(score * 65536) / 65536) for piece, score in pieces]
+    return [(piece, float(np.float32(score))) for piece, score in pieces]
 
 
 class Counter(dict):

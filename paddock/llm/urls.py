@@ -4,7 +4,8 @@ A rule is a host and the beginning of a path, such as ``example.org/news/``. It
 its host and all subdomains, where the path begins with the rule's path. As in browser
 protection lists, every address is expanded into the expressions that some rule could
 equal: endings of its host joined with beginnings of its path. Expressions meet the rules
-in an equi-join on a short hash, full digests confirm each hit, and the longest rule wins.
+in an equi-join on a short hash, which brings the full digests of all rules with that hash. These
+confirm each hit, and the longest rule wins.
 The work per address depends on how many shapes the rules have, not on how many rules
 there are.
 """
@@ -66,13 +67,15 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
         .select("host", "path", F.sha2(expression, 256).alias("_digest"))
         .withColumn("_short", F.substring("_digest", 1, 8))
     )
-    listed = rules.select("rule", "verdict", "_host_length", F.sha2("rule", 256).alias("_rule_digest")).withColumn(
-        "_rule_short", F.substring("_rule_digest", 1, 8)
+    digest = F.sha2("rule", 256)
+    listed = rules.groupBy(F.substring(digest, 1, 8).alias("_short")).agg(
+        F.collect_list(F.struct(digest.alias("digest"), F.length("rule").alias("length"), "_host_length", "rule", "verdict")).alias("_rules")
     )
-    hits = expressions.join(listed, (F.col("_short") == F.col("_rule_short")) & (F.col("_digest") == F.col("_rule_digest")))
+    confirmed = F.filter("_rules", lambda rule: rule["digest"] == F.col("_digest"))
+    hits = expressions.join(listed, "_short").select("host", "path", F.explode(confirmed).alias("_rule"))
     best = (
         hits.groupBy("host", "path")
-        .agg(F.max(F.struct(F.length("rule").alias("_length"), "_host_length", "rule", "verdict")).alias("_best"))
+        .agg(F.max(F.struct("_rule.length", "_rule._host_length", "_rule.rule", "_rule.verdict")).alias("_best"))
         .select(F.col("host").alias("_hit_host"), F.col("path").alias("_hit_path"), "_best")
     )
     return places.join(best, (F.col("host") == F.col("_hit_host")) & (F.col("path") == F.col("_hit_path")), "left").select(
