@@ -132,22 +132,25 @@ def band_keys(found: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.n
     return scramble(keys + np.arange(len(bands), dtype=np.uint64))
 
 
-def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def classes(docs: DataFrame, threshold: float = 0.8, earlier: DataFrame | None = None) -> DataFrame:
     """The class of every document: ``doc_id`` and ``class_id``, the smallest id of the class.
 
     ``docs`` has ``doc_id`` and ``text``. Documents whose texts have the same words in the same
     order are copies. Texts with a similarity of ``threshold`` or more are linked; links and
     copies chain. Texts without words are like no other, and a document without a match is a
     class of its own. Rows with the same ``doc_id`` are one document, alike if any of its texts is, and give one row; a null
-    ``doc_id`` has a null class.
+    ``doc_id`` has a null class. ``earlier`` may hold texts that documents had before; they count too.
     """
     spark = docs.sparkSession
     use_checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rare = spark.sparkContext.broadcast(rarity(texts))
-    signed = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
-        _signatures(rare), "doc_id long, high long, low long, keys array<long>"
-    ).checkpoint()
+    if earlier is not None:
+        texts = texts.unionByName(earlier.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    signed = texts.where(F.col("doc_id").isNotNull()).mapInArrow(_signatures(rare), "doc_id long, high long, low long, keys array<long>")
+    if earlier is not None:
+        signed = signed.dropDuplicates(["doc_id", "high", "low"])  # most texts are as they were
+    signed = signed.checkpoint()
     worded = signed.where(F.col("high").isNotNull())
     # Tables that are written before a join let Spark split the rows of a key with many copies.
     copies = worded.groupBy("high", "low").agg(F.min("doc_id").alias("first_id")).checkpoint()
@@ -313,8 +316,7 @@ def keep_one(docs: DataFrame, threshold: float = 0.8, newest: bool = False, earl
     near copies if their earlier texts are. Of rows with the same ``doc_id`` one stays. Rows
     without a ``doc_id`` all stay.
     """
-    texts = docs.select("doc_id", "text")
-    found = classes(texts if earlier is None else texts.unionByName(earlier.select("doc_id", "text")), threshold)
+    found = classes(docs, threshold, earlier)
     if earlier is not None:
         found = found.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     found = found.checkpoint()
