@@ -13,7 +13,9 @@ from paddock.functions import ages
 from paddock.functions.times import duration_seconds
 from paddock.operators import core as operators
 
-from paddock.plans import careers, common, exports, forecasts, graphs, laps, passes, previews, qualifying, quality, ratings, report, seasons
+from paddock.plans import (
+    careers, common, exports, fact_sheets, forecasts, graphs, laps, pace, passes, previews, qualifying, quality, ratings, report, seasons, titles,
+)
 from paddock.session import fresh_path
 from paddock.sources import versions
 from paddock.sources.schemas import REPORT_TABLES, TABLES
@@ -252,6 +254,14 @@ def driver_elo_rating_by_series(spark: SparkSession, base: str) -> DataFrame:
     return ratings.season_ratings(res, rac)
 
 
+def season_demands_and_ages(spark: SparkSession, base: str) -> DataFrame:
+    return seasons.season_demands_and_ages(*_t(spark, base, "results", "races", "drivers", "circuits"))
+
+
+def title_chances(spark: SparkSession, base: str) -> DataFrame:
+    return titles.title_chances(*_t(spark, base, "results", "races"))
+
+
 def podium_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecasts.podium_forecast(*_t(spark, base, "results", "races", "qualifying"))
 
@@ -326,6 +336,14 @@ def on_track_passes(spark: SparkSession, base: str) -> DataFrame:
     return passes.on_track_passes(_laps(spark, base), read_table(spark, base, "pit_stops"))
 
 
+def tyre_wear_by_circuit(spark: SparkSession, base: str) -> DataFrame:
+    return laps.tyre_wear_by_circuit(_laps(spark, base), *_t(spark, base, "pit_stops", "races"))
+
+
+def race_replay(spark: SparkSession, base: str) -> DataFrame:
+    return laps.race_replay(_laps(spark, base))
+
+
 def lap_analysis_table(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
     """Build the lap analysis table at ``table_path`` (a fresh one when not given) and read it back.
 
@@ -347,6 +365,10 @@ def qualifying_pole_gap(spark: SparkSession, base: str) -> DataFrame:
     return qualifying.qualifying_pole_gap(read_table(spark, base, "qualifying"))
 
 
+def driver_and_car_pace(spark: SparkSession, base: str) -> DataFrame:
+    return pace.driver_and_car_pace(*_t(spark, base, "qualifying", "races"))
+
+
 # Data quality --------------------------------------------------------------
 def pit_stop_typing(spark: SparkSession, base: str) -> DataFrame:
     return quality.pit_stop_typing(read_table(spark, base, "pit_stops"))
@@ -403,6 +425,15 @@ def race_report_export(spark: SparkSession, base: str, out_path: str | None = No
     return exports.export_report(spark, read_tables(spark, base, *REPORT_TABLES), out)
 
 
+def race_fact_sheets(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Write one JSON document per race, a line each, and read them back."""
+    out = out_path or fresh_path(spark, "race_fact_sheets")
+    names = ("races", "results", "drivers", "constructors", "circuits", "result_status", "pit_stops")
+    sheets = fact_sheets.race_fact_sheets(read_tables(spark, base, *names))
+    sheets.write.option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(sheets.schema).json(out)
+
+
 def results_sorted_export(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     out = out_path or fresh_path(spark, "results_sorted_export")
     res, rac = _t(spark, base, "results", "races")

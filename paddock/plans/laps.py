@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.times import lap_time_ms, millis_between
+from paddock.functions.times import lap_time_ms, micros_between, millis_between
 from paddock.plans.common import CAR, LAP_KEY, current_results, laps, pit_laps
 
 def _by_car_lap():
@@ -228,3 +228,42 @@ def lap_analysis(lap_rows: DataFrame, races: DataFrame, results: DataFrame, pit_
             F.col("_pit").isNotNull().alias("pit_lap"), "recorded_at",
         )
     )
+
+
+def tyre_wear_by_circuit(lap_rows: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Lap time that a car loses at each circuit with every lap on its tyres.
+
+    The slope of a least-squares fit of lap time on tyre age over clean laps, which gives each stint a level
+    of its own. Stints are summed up first, so the fit needs one row for each. Null if no stint has two clean laps.
+    """
+    aged = laps_since_pit(lap_rows, pit_stops)
+    clean = _clean_laps(lap_rows, pit_stops).select(*LAP_KEY, F.col("lap_ms").cast("long").alias("_y")).join(aged, list(LAP_KEY))
+    x, y = F.col("tyre_age").cast("long"), F.col("_y")
+    stints = clean.groupBy(*CAR, "last_pit_lap").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_x"), F.sum(y).alias("_y"), F.sum(x * x).alias("_xx"), F.sum(x * y).alias("_xy")
+    )
+    spread = F.sum((F.col("_n") * F.col("_xx") - F.col("_x") * F.col("_x")) / F.col("_n"))
+    shared = F.sum((F.col("_n") * F.col("_xy") - F.col("_x") * F.col("_y")) / F.col("_n"))
+    return stints.join(races.select("race_id", "circuit_id"), "race_id").groupBy("circuit_id").agg(
+        F.sum("_n").alias("clean_laps"), F.count(F.lit(1)).alias("stints"), F.when(spread > 0, shared / spread).alias("ms_per_lap")
+    )
+
+
+def race_replay(lap_rows: DataFrame) -> DataFrame:
+    """Laps and place of every car at each full minute of a race, from its first lap on.
+
+    Frames go from the first recorded time to the last, both rounded up. Each lap fills the frames until the
+    car's next one; the last lap fills the rest of the race.
+    """
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    minute = F.ceil(micros_between(start, F.col("recorded_at")) / 60_000_000)
+    by_time = Window.partitionBy(*CAR).orderBy("recorded_at", "lap")
+    best = F.max("lap").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    ahead = lap_rows.select(*LAP_KEY, "recorded_at", minute.alias("_from"), best.alias("_best")).where(F.col("_best").isNull() | (F.col("lap") > F.col("_best")))
+    ends = lap_rows.groupBy("race_id").agg(F.max(minute).alias("_end"))
+    spans = ahead.withColumn("_until", F.lead("_from").over(by_time) - 1).join(ends, "race_id").withColumn("_until", F.coalesce("_until", "_end"))
+    frames = spans.where(F.col("_from") <= F.col("_until")).select(*LAP_KEY, "recorded_at", F.explode(F.sequence("_from", "_until")).alias("_minute"))
+    order = Window.partitionBy("race_id", "_minute").orderBy(F.desc("lap"), "recorded_at", "driver_id")
+    return frames.select(
+        "race_id", F.timestamp_add("MINUTE", F.col("_minute"), start).alias("frame"), "driver_id", F.col("lap").alias("laps"), F.row_number().over(order).alias("place")
+    )

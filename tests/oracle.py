@@ -29,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
