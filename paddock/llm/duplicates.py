@@ -19,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.hashing import LETTERS_AND_DIGITS, Words, runs, scramble, words_of
@@ -219,13 +219,34 @@ def _groups(keyed: DataFrame) -> DataFrame:
     return members.select("key", "doc_id").join(centres, "key").select("centre", "doc_id").distinct()
 
 
+def likely_in(ids: DataFrame, most_bits: int = 1 << 26) -> Column:
+    """Whether a row's ``doc_id`` may be in ``ids``: true for all that are, and for a few others.
+
+    A table of marked hashes travels to the rows, so that most of those without a match never have to be
+    shuffled. Beyond ``most_bits`` / 16 ids it lets more of them pass.
+    """
+    size = 1 << min(max((16 * ids.count()).bit_length(), 16), most_bits.bit_length() - 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    bits = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(doc_id), {size}) & 63 AS INT))")).alias("bits")).toPandas()
+    table = np.zeros(size >> 6, dtype=np.int64)
+    table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    marked = ids.sparkSession.sparkContext.broadcast(table)
+
+    def is_marked(places: pa.Array) -> pa.Array:
+        at = np.asarray(places)
+        return pa.array(marked.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return F.arrow_udf(is_marked, "boolean")(place)
+
+
 def _links(texts: DataFrame, groups: DataFrame, rare, threshold: float) -> DataFrame:
     """``doc_id`` and ``other_id`` of linked texts: enough of them to join all similar texts of a group.
 
     A large group is dealt into blocks, and each block is compared with itself and every other.
     """
     groups = groups.checkpoint()
-    compared = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").distinct().withColumn("_chars", F.length("text")).checkpoint()
+    wanted = groups.select("doc_id").distinct()
+    compared = texts.where(likely_in(wanted)).join(wanted, "doc_id", "left_semi").distinct().withColumn("_chars", F.length("text")).checkpoint()
     members = groups.join(compared.select("doc_id", "_chars"), "doc_id")
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("_chars") / BLOCK_CHARS))
     sized = groups.join(members.groupBy("centre").agg(blocks.alias("_blocks")), "centre")
@@ -321,6 +342,9 @@ def keep_one(docs: DataFrame, threshold: float = 0.8, newest: bool = False, earl
         found = found.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     found = found.checkpoint()
     keepers = found.groupBy("class_id").agg((F.max if newest else F.min)("doc_id").alias("doc_id"))
-    copies = found.select("doc_id").join(keepers, "doc_id", "left_anti").select(F.col("doc_id").alias("_copy"))
-    kept = docs.join(copies.hint("shuffle_hash"), docs["doc_id"] == F.col("_copy"), "left_anti")
-    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    copies = found.select("doc_id").join(keepers, "doc_id", "left_anti").checkpoint()
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("doc_id")
+    # Only documents that may have to go are moved.
+    doubtful = F.col("doc_id").isNotNull() & likely_in(copies.unionByName(repeated).checkpoint())
+    kept = docs.where(doubtful).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).unionByName(docs.where(~doubtful))

@@ -83,3 +83,13 @@ def test_near_copies_leave_the_pipeline_once(spark, scratch):
     kept = corpus_pipeline.near_duplicates(spark, shorter, scratch)
     assert sorted(r.doc_id for r in kept.collect()) == [*range(3, 80, 4), 99] and kept.columns == docs.columns
     assert {len(r.text.split("\n")) for r in kept.where("doc_id < 80").collect()} == {40}
+
+
+@pytest.mark.parametrize("most_bits", [1 << 16, 1 << 26])
+def test_likely_rows_hold_all_wanted(spark, most_bits):
+    rows = spark.range(200_000).selectExpr("id * 7 - 5000 AS doc_id")
+    wanted = rows.where("doc_id % 11 = 0").checkpoint()
+    found = rows.where(duplicates.likely_in(wanted, most_bits))
+    assert found.join(wanted, "doc_id", "left_semi").count() == wanted.count()
+    assert found.count() < (0.2 if most_bits > 1 << 20 else 0.5) * rows.count()
+    assert rows.where(duplicates.likely_in(wanted.where("false"))).count() == 0
