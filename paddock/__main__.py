@@ -3,7 +3,7 @@
     python -m paddock report BASE OUT [--csv] [--overwrite]
     python -m paddock preview NAME BASE [--rows N] [--csv]
     python -m paddock query NAME BASE OUT [--format parquet|csv]
-    python -m paddock live VIEW SOURCE OUT [--available-now]
+    python -m paddock live VIEW SOURCE OUT [--pits PITS] [--available-now]
     python -m paddock list
 
 BASE holds ``<table>.parquet`` for each archive table. ``report`` writes the
@@ -12,7 +12,7 @@ counts; with ``--csv``, BASE holds the public archive's CSV files instead
 (``drivers.csv`` and so on, with their original headers). ``preview`` prints the
 leading rows of one of the report's tables or results. ``query`` writes one job's result to OUT; ``live`` runs a streaming view
 (``clean`` and ``quarantine`` read a lap-timing feed folder, ``pits`` a pit
-stop folder, the others the cleaned laps table written by ``clean``) with
+stop folder, the others the cleaned laps table written by ``clean``, ``screen`` also a pit stop folder) with
 its checkpoint under OUT, until stopped or, with ``--available-now``, until
 the input present at start is processed. The Spark session comes
 from the environment (spark-submit or a local default); jobs that need
@@ -35,10 +35,10 @@ from paddock.sources.schemas import REPORT_TABLES
 from paddock.sources.tables import read_tables
 from paddock.streaming import live
 
-LIVE_VIEWS = ("clean", "quarantine", "order", "fastest", "windows", "sessions", "pits")
+LIVE_VIEWS = ("clean", "quarantine", "order", "fastest", "windows", "sessions", "pits", "screen")
 
 
-def run_live(spark: SparkSession, view: str, source: str, out: str, available_now: bool) -> None:
+def run_live(spark: SparkSession, view: str, source: str, out: str, available_now: bool, pits: str | None = None) -> None:
     """Start one live view; blocks until it stops."""
     table, ckpt = f"{out}/table", f"{out}/checkpoint"
     if view == "clean":
@@ -51,6 +51,8 @@ def run_live(spark: SparkSession, view: str, source: str, out: str, available_no
         laps = live.laps_stream(spark, source)
         if view == "order":
             q = live.run_keyed(live.running_order(laps), table, ckpt, available_now)
+        elif view == "screen":
+            q = live.run_keyed(live.screen_updates(laps, live.pit_stop_stream(spark, pits)), table, ckpt, available_now)
         elif view == "fastest":
             q = live.run_keyed(live.fastest_lap(laps), table, ckpt, available_now)
         elif view == "windows":
@@ -91,16 +93,19 @@ def main(argv: list[str] | None = None) -> int:
     lv.add_argument("view", choices=LIVE_VIEWS)
     lv.add_argument("source")
     lv.add_argument("out")
+    lv.add_argument("--pits", help="the pit stop feed folder, for the view 'screen'")
     lv.add_argument("--available-now", action="store_true")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
+    if args.command == "live" and args.view == "screen" and not args.pits:
+        parser.error("the view 'screen' needs --pits")
 
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
     spark = SparkSession.builder.appName(f"paddock-{args.command}").getOrCreate()
     if args.command == "live":
-        run_live(spark, args.view, args.source, args.out, args.available_now)
+        run_live(spark, args.view, args.source, args.out, args.available_now, args.pits)
         return 0
     if args.command in ("report", "preview"):
         read = read_archive if args.csv else read_tables

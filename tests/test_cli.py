@@ -38,3 +38,7 @@ def test_live_views_from_the_command_line(spark, scratch):
 
     cars = live.read_laps(spark, os.path.join(clean, "table")).select("race_id", "driver_id").distinct().count()
     assert live.read_keyed(spark, os.path.join(order, "table"), ["race_id", "driver_id"]).count() == cars
+    screen = os.path.join(scratch, "screen")
+    pits = os.path.join(base, "pit_stops.parquet")
+    assert main(["live", "screen", os.path.join(clean, "table"), screen, "--pits", pits, "--available-now"]) == 0
+    assert live.read_keyed(spark, os.path.join(screen, "table"), ["race_id", "driver_id"]).where("last_lap IS NOT NULL").count() == cars
