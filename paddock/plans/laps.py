@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.times import lap_time_ms, micros_between, millis_between
-from paddock.plans.common import CAR, LAP_KEY, current_results, laps, pit_laps
+from paddock.plans.common import CAR, LAP_KEY, current_results, pit_laps
 
 def _by_car_lap():
     return Window.partitionBy(*CAR).orderBy("lap")

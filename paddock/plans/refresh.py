@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans.exports import REPORT_OUTPUTS, build_report
+from paddock.plans.exports import build_report
 from paddock.session import commit_folder, filesystem, path_exists, staging_path
 
 DELIVERED = ("results", "pit_stops", "driver_standings")
