@@ -253,15 +253,19 @@ def race_replay(lap_rows: DataFrame) -> DataFrame:
     """Laps and place of every car at each full minute of a race, from its first lap on.
 
     Frames go from the first recorded time to the last, both rounded up. Each lap fills the frames until the
-    car's next one; the last lap fills the rest of the race.
+    car's next one; the last lap fills the rest of the race. Only last laps, one for each car, are joined to the
+    race's end, so frames are dealt out one by one and a race with a very large field is never one task.
     """
+    lap_rows = lap_rows.where(F.col("race_id").isNotNull())
     start = F.lit("1970-01-01").cast("timestamp_ntz")
     minute = F.ceil(micros_between(start, F.col("recorded_at")) / 60_000_000)
     by_time = Window.partitionBy(*CAR).orderBy("recorded_at", "lap")
     best = F.max("lap").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     ahead = lap_rows.select(*LAP_KEY, "recorded_at", minute.alias("_from"), best.alias("_best")).where(F.col("_best").isNull() | (F.col("lap") > F.col("_best")))
     ends = lap_rows.groupBy("race_id").agg(F.max(minute).alias("_end"))
-    spans = ahead.withColumn("_until", F.lead("_from").over(by_time) - 1).join(ends, "race_id").withColumn("_until", F.coalesce("_until", "_end"))
+    spans = ahead.drop("_best").withColumn("_until", F.lead("_from").over(by_time) - 1)
+    last = spans.where(F.col("_until").isNull()).drop("_until").join(ends.withColumnRenamed("_end", "_until"), "race_id")
+    spans = spans.where(F.col("_until").isNotNull()).unionByName(last)
     frames = spans.where(F.col("_from") <= F.col("_until")).select(*LAP_KEY, "recorded_at", F.explode(F.sequence("_from", "_until")).alias("_minute"))
     order = Window.partitionBy("race_id", "_minute").orderBy(F.desc("lap"), "recorded_at", "driver_id")
     return frames.select(
