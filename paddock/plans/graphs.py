@@ -9,7 +9,7 @@ plan stays short and a lost executor recomputes one step, not the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.common import CAR, current_results
@@ -76,15 +76,16 @@ def dominance_rank(
     scores are the iteration without it, scaled to sum 1, and the loop needs
     no global sum.
 
-    The starts are partitioned by race once; each step joins the score
-    vector (Spark broadcasts it while it is small), runs the window inside
-    those partitions and sums per driver. Iterates until the L1 change over
-    ``check_every`` steps is below ``tolerance``, and raises if
-    ``max_iterations`` steps don't get there. Every
-    ``extrapolate_every`` checks, the last three checked vectors are
-    extrapolated (Aitken's delta-squared, per driver) to jump ahead along
-    the slowest-decaying error; iteration continues from there, so the
-    stopping test still applies to true steps.
+    Each step joins the scores to the starts, runs the window race by race
+    and sums per driver. The joins are merge joins by choice: a broadcast
+    would send every driver's score through the driver process at every
+    step. Iterates until the L1 change over ``check_every`` steps is below
+    ``tolerance``, and raises if ``max_iterations`` steps don't get there.
+    The last three checked scores stand side by side, so that comparing them
+    needs no join. Every ``extrapolate_every`` checks they are extrapolated
+    (Aitken's delta-squared, per driver) to jump ahead along the
+    slowest-decaying error; iteration continues from there, so the stopping
+    test still applies to true steps.
     """
     use_checkpoint_dir(results.sparkSession)
     champ = championship_races(races).select("race_id")
@@ -93,54 +94,48 @@ def dominance_rank(
     s = s.withColumn("_ahead", F.rank().over(ahead) - 1)
     out = s.groupBy("driver_id").agg(F.sum("_ahead").cast("double").alias("_out"))
     inv = out.select("driver_id", F.when(F.col("_out") > 0, 1.0 / F.col("_out")).otherwise(0.0).alias("_inv"))
-    s = s.join(inv, "driver_id").select("race_id", "driver_id", "o", "_inv").repartition("race_id").checkpoint()
+    s = s.join(inv, "driver_id").select("race_id", "driver_id", "o", "_inv").checkpoint()
     drivers = out.select("driver_id").checkpoint()
     n = drivers.count()
     if n == 0:
         return drivers.select("driver_id", F.lit(None).cast("double").alias("score"))
-    scores = previous = drivers.select("driver_id", F.lit(1.0 / n).alias("score")).checkpoint()
     behind = Window.partitionBy("race_id").orderBy(F.col("o").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    history, checks = [scores], 0
+    unknown = F.lit(None).cast("double")
+    checked = drivers.select("driver_id", F.lit(1.0 / n).alias("score"), unknown.alias("_before"))
+    scores, known, checks = checked, 1, 0
     for step in range(1, max_iterations + 1):
-        shares = s.join(scores, "driver_id").withColumn("_x", F.col("score") * F.col("_inv"))
+        shares = s.join(scores.select("driver_id", "score").hint("merge"), "driver_id").withColumn("_x", F.col("score") * F.col("_inv"))
         received = shares.select("driver_id", F.coalesce(F.sum("_x").over(behind), F.lit(0.0)).alias("_in"))
         got = received.groupBy("driver_id").agg(F.sum("_in").alias("_in"))
-        new = drivers.join(got, "driver_id", "left").select(
-            "driver_id", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
-        )
+        new = (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
         if step % check_every:
-            scores = new
+            scores = got.select("driver_id", new)
             continue
-        new = new.checkpoint()
-        delta = new.join(previous.withColumnRenamed("score", "_old"), "driver_id").agg(
-            F.sum(F.abs(F.col("score") - F.col("_old")))
-        ).first()[0]
-        history = (history + [new])[-3:]
-        scores = previous = new
+        last = checked.select("driver_id", F.col("score").alias("_before"), F.col("_before").alias("_earlier"))
+        scores = last.join(got.hint("merge"), "driver_id", "left").select("driver_id", new, "_before", "_earlier").checkpoint()
+        delta = scores.agg(F.sum(F.abs(F.col("score") - F.col("_before")))).first()[0]
         if delta is not None and delta < tolerance:
             break
-        checks += 1
-        if extrapolate_every and checks % extrapolate_every == 0 and len(history) == 3:
-            scores = previous = _aitken(*history).checkpoint()
-            history = [scores]
+        known, checks = known + 1, checks + 1
+        if extrapolate_every and checks % extrapolate_every == 0 and known >= 3:
+            checked, known = scores.select("driver_id", _aitken("_earlier", "_before", "score").alias("score"), unknown.alias("_before")), 1
+        else:
+            checked = scores.select("driver_id", "score", "_before")
+        scores = checked
     else:
         raise RuntimeError(f"scores did not settle in {max_iterations} steps")
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("driver_id", (F.col("score") / F.lit(total)).alias("score"))
 
 
-def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
-    """Per-driver Aitken extrapolation of three equally spaced iterates.
+def _aitken(first: str, second: str, third: str) -> Column:
+    """Aitken extrapolation of three equally spaced iterates of a driver's score.
 
     Where the second difference is tiny or the step would change sign the
     latest iterate is kept.
     """
-    j = (
-        x0.withColumnRenamed("score", "_a")
-        .join(x1.withColumnRenamed("score", "_b"), "driver_id")
-        .join(x2.withColumnRenamed("score", "_c"), "driver_id")
-    )
-    d1, d2 = F.col("_c") - F.col("_b"), F.col("_c") - 2 * F.col("_b") + F.col("_a")
-    jump = F.col("_c") - d1 * d1 / d2
-    safe = (F.abs(d2) > F.lit(1e-300)) & (jump > 0) & (F.abs(jump - F.col("_c")) <= 10 * F.abs(d1) / (1 - 0.85))
-    return j.select("driver_id", F.when(safe, jump).otherwise(F.col("_c")).alias("score"))
+    a, b, c = F.col(first), F.col(second), F.col(third)
+    d1, d2 = c - b, c - 2 * b + a
+    jump = c - d1 * d1 / d2
+    safe = (F.abs(d2) > F.lit(1e-300)) & (jump > 0) & (F.abs(jump - c) <= 10 * F.abs(d1) / (1 - 0.85))
+    return F.when(safe, jump).otherwise(c)

@@ -1,11 +1,16 @@
 """Teammate components and the dominance score against brute force."""
 
+import contextlib
+import datetime as dt
+import io
 import os
+import random
 
 import numpy as np
 import pandas as pd
 
 from paddock import jobs
+from paddock.plans.graphs import dominance_rank
 
 
 def _current(base):
@@ -64,3 +69,31 @@ def test_dominance_matches_power_iteration(spark):
     got = {r.driver_id: r.score for r in jobs.driver_dominance_rank(spark, base).collect()}
     assert set(got) == set(ids)
     assert all(abs(got[d] - s[ix[d]]) < 1e-9 for d in ids)
+
+
+def _plan(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+def test_dominance_steps_broadcast_no_scores(spark, monkeypatch):
+    published = dt.datetime(2020, 1, 1)
+    draw = random.Random(3)
+    rows = [(race * 10 + place, race, car, place, published) for race in range(12) for place, car in enumerate(draw.sample(range(15), 8))]
+    results = spark.createDataFrame(rows, "result_id long, race_id long, driver_id long, position_order int, published_at timestamp_ntz")
+    races = spark.createDataFrame([(race, 2020, "Cup", race + 1) for race in range(12)], "race_id long, year int, series string, round int")
+    frame, plans = type(results), []
+    checkpoint = frame.checkpoint
+
+    def watched(self, *args, **kwargs):
+        out = checkpoint(self, *args, **kwargs)
+        plans.append(_plan(self))
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    scores = dominance_rank(results, races).toPandas().score
+    assert abs(scores.sum() - 1) < 1e-9
+    steps = plans[2:]  # after the starts and the drivers
+    assert len(steps) > 3 and not any("Broadcast" in plan for plan in steps)
