@@ -4,7 +4,9 @@ A pass is an inversion between the running order of one lap and that of the next
 cars are never listed. Two places ``a < b`` first differ, read as binary numbers, in one bit: there
 ``a`` has 0 and ``b`` has 1, and all higher bits agree. So each car is sent to one group for
 every bit of its place, with the cars that share its higher bits, and running counts in the order of
-the lap before find the cars that changed sides. A field of n cars makes n log n rows.
+the lap before find the cars that changed sides. A group's cars are split at one place; a car is
+left out where no car that it passed, or that passed it, can be on the other side. A field of n cars
+makes n log n rows at most, dealt out by group, so that one lap of a very large field is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -40,17 +42,17 @@ def on_track_passes(lap_rows: DataFrame, pit_stops: DataFrame) -> DataFrame:
     field = Window.partitionBy(*_FIELD).orderBy("before")
     ahead, behind = field.rangeBetween(Window.unboundedPreceding, -1), Window.partitionBy(*_FIELD).orderBy(F.desc("before")).rangeBetween(Window.unboundedPreceding, -1)
     # Most cars keep their order. A car took part in a pass if one that was ahead of it is behind now, or the reverse.
-    moved = pairs.withColumns({"_last": F.max("now").over(ahead), "_first": F.min("now").over(behind), "_bits": F.length(F.bin(F.max("now").over(Window.partitionBy(*_FIELD))))})
+    moved = pairs.withColumns({"_last": F.max("now").over(ahead), "_first": F.min("now").over(behind)})
     moved = moved.where((F.col("_last") > F.col("now")) | (F.col("_first") < F.col("now")))
 
-    bits = moved.select(*LAP_KEY, "before", "now", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)).alias("_bit"))
-    sides = bits.select(
-        *LAP_KEY, "before", "_bit", F.expr("shiftright(now, _bit + 1)").alias("_shared"), F.expr("shiftright(now, _bit) & 1").alias("_behind")
-    )
-    group = Window.partitionBy(*_FIELD, "_bit", "_shared")
-    earlier = group.orderBy("before")
-    overtaken = F.sum("_behind").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
-    overtakers = F.sum(1 - F.col("_behind")).over(group) - F.sum(1 - F.col("_behind")).over(earlier.rangeBetween(Window.unboundedPreceding, 0))
+    bits = moved.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.greatest("now", "_last"))) - 1)))
+    sides = bits.withColumn("_split", F.expr("shiftleft(shiftright(now, _bit) | 1, _bit)")).withColumn("_behind", (F.col("now") >= F.col("_split")).cast("int"))
+    met = F.when(F.col("_behind") == 0, F.col("_last") >= F.col("_split")).otherwise(F.col("_first") < F.col("_split"))
+    sides = sides.where(met).select(*LAP_KEY, "before", "_split", "_behind").repartition(*_FIELD, "_split")
+    group = Window.partitionBy(*_FIELD, "_split").orderBy("before")
+    overtaken = F.sum("_behind").over(group.rangeBetween(Window.unboundedPreceding, -1))
+    not_behind = F.sum(1 - F.col("_behind"))
+    overtakers = not_behind.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - not_behind.over(group.rangeBetween(Window.unboundedPreceding, 0))
     counted = sides.select(
         *CAR,
         F.when(F.col("_behind") == 0, overtaken).alias("_made"),

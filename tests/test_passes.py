@@ -1,5 +1,10 @@
 """Overtaking: laws that hold for any race, and fields too large to compare in pairs."""
 
+import contextlib
+import io
+import random
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,3 +39,22 @@ def test_large_field(spark, no_stops):
     ).withColumn("position", F.when(F.col("lap") == 2, n + 1 - F.col("position")).otherwise(F.col("position")).cast("int"))
     got = on_track_passes(laps, no_stops).toPandas().sort_values("driver_id")
     assert np.array_equal(got["passes_made"], np.arange(n)) and np.array_equal(got["passes_suffered"], np.arange(n)[::-1])
+
+
+def test_passes_of_one_lap_are_shared_by_tasks(spark):
+    draw = random.Random(5)
+    places = {lap: [draw.choice([None, *range(1, 40)]) for _ in range(50)] for lap in (1, 2, 3)}  # made up, with shared and missing places
+    rows = [(1, car, lap, place) for lap, order in places.items() for car, place in enumerate(order)]
+    got = on_track_passes(spark.createDataFrame(rows, "race_id long, driver_id long, lap int, position int"), spark.createDataFrame([], PIT_STOPS))
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        got.explain()
+    assert re.search(r"hashpartitioning\(race_id#\d+L?, lap#\d+, _split#\d+", text.getvalue())
+    made, suffered = [0] * 50, [0] * 50
+    for lap in (2, 3):
+        known = [car for car in range(50) if places[lap - 1][car] is not None and places[lap][car] is not None]
+        for a in known:
+            for b in known:
+                if places[lap - 1][a] > places[lap - 1][b] and places[lap][a] < places[lap][b]:
+                    made[a], suffered[b] = made[a] + 1, suffered[b] + 1
+    assert {r.driver_id: (r.passes_made, r.passes_suffered) for r in got.collect()} == dict(enumerate(zip(made, suffered)))
